@@ -33,3 +33,16 @@ def shared_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="landcheck-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def work_dir(spark: SparkSession, source: str, name: str) -> str:
+    """A stable folder for job ``name`` over the tables at ``source``, in the shared folder.
+
+    Reruns over the same tables find their earlier output (so merges and
+    incremental runs are idempotent), while other inputs never share it.
+    """
+    import hashlib
+    import os
+
+    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return "/".join([shared_dir(spark).rstrip("/"), "landcheck", tag, name])
