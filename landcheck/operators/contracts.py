@@ -82,7 +82,7 @@ def parse_contracts(contracts: DataFrame) -> DataFrame:
         & ~F.coalesce(F.regexp_like(e["format"], F.lit(DATE_FORMAT_PATTERN)), F.lit(False)),
     )
     bad_key = (F.size("primary_keys") == 0) | F.exists(
-        "primary_keys", lambda k: ~F.array_contains(names, k)
+        "primary_keys", lambda k: ~F.coalesce(F.array_contains(names, k), F.lit(False))
     )
     error = (
         F.when(~json_ok, F.lit("json"))

@@ -142,7 +142,7 @@ def evaluate_lines(lines_with_specs: DataFrame) -> DataFrame:
         )
     )
     violations = F.when(F.col("accepted"), F.when(F.col("shape").isNotNull(), shape_fault).otherwise(field_faults))
-    type_fault = F.exists("cells", lambda x: x["rule"].isin("integer", "date"))
+    type_fault = F.exists("cells", lambda x: F.coalesce(x["rule"].isin("integer", "date"), F.lit(False)))
     any_fault = F.exists("cells", lambda x: x["rule"].isNotNull())
     key = F.transform("key_index", lambda k: F.get(F.col("cells"), k)["key_text"])
     return with_cells.select(
