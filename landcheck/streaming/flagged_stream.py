@@ -1,3 +1,56 @@
-"""Placeholder replaced below."""
-def streamed_flags(spark, tables_dir):
-    raise NotImplementedError
+"""Flagging delivered rows continuously as lines arrive.
+
+``delivery_lines`` is read as a stream; deliveries and contracts are looked up
+as they stand at each micro-batch.  Each batch writes its flagged rows to its
+own output folder (rewritten if the batch is replayed), so every line is
+written exactly once.  A line whose delivery is not known yet is held in a
+pending set and retried with every later batch, never dropped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landcheck.operators.contracts import contract_specs
+from landcheck.operators.rows import attach_contracts, evaluate_lines, flagged_rows
+from landcheck.session import work_dir
+from landcheck.sources.tables import read_table, table_path
+from landcheck.streaming.sources import (
+    data_rows,
+    latest_batch,
+    read_batches,
+    run_available,
+    stream_table,
+    write_batch,
+)
+
+PENDING_SCHEMA = "delivery_id BIGINT, line_no INT, line STRING"
+FLAGGED_SCHEMA = "delivery_id BIGINT, line_no INT, values ARRAY<STRING>, dirty_flag INT"
+
+
+def flag_stream(spark: SparkSession, lines_path: str, lookup_dir: str, state: str, max_files: int | None = None) -> DataFrame:
+    """Run the stream over everything available and return all flagged rows written so far."""
+    lines = stream_table(spark, lines_path, max_files)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        held = latest_batch(spark, state, "pending", PENDING_SCHEMA, below=batch_id)
+        todo = data_rows(batch).unionByName(held)
+        deliveries = read_table(spark, lookup_dir, "deliveries")
+        known = deliveries.select("delivery_id")
+        ready = todo.join(known, "delivery_id", "left_semi")
+        waiting = todo.join(known, "delivery_id", "left_anti")
+        specs = contract_specs(read_table(spark, lookup_dir, "contracts"))
+        judged = evaluate_lines(attach_contracts(ready, deliveries, specs).where("n_columns IS NOT NULL"))
+        write_batch(flagged_rows(judged), state, "flagged", batch_id)
+        write_batch(waiting, state, "pending", batch_id)
+
+    run_available(lines, handle, f"{state}/checkpoint")
+    return read_batches(spark, state, "flagged", FLAGGED_SCHEMA)
+
+
+def streamed_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged rows of the intake folder, produced by the streaming job."""
+    state = work_dir(spark, tables_dir, "flagged_stream")
+    return flag_stream(spark, table_path(tables_dir, "delivery_lines"), tables_dir, state).select(
+        "delivery_id", "line_no", "values", "dirty_flag"
+    )
