@@ -35,3 +35,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def count_lit() -> F.Column:
     return F.count(F.lit(1))
+
+
+def run_concurrently(jobs, max_workers: int = 8) -> list:
+    """Run the zero-argument callables in ``jobs`` on a bounded thread pool; results in order.
+
+    Each callable submits its own Spark job, so small writes share the cluster
+    instead of queueing one after another, while the bound keeps the number of
+    concurrent jobs (and their shuffle and write buffers) fixed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    jobs = list(jobs)
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(jobs))) as pool:
+        return list(pool.map(lambda job: job(), jobs))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landcheck.functions.csv_text import csv_line
 from landcheck.operators.contracts import contract_specs
 from landcheck.operators.rows import flagged_rows
-from landcheck.sinks.files import data_files
+from landcheck.sinks.files import data_files, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
 CSV_WRITE_OPTIONS = {
@@ -106,7 +106,8 @@ def write_contract_csv(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     ``dirty_flag``, in every part file.  Flagged rows are staged once as
     Parquet partitioned by contract, so each contract's write reads only its own
     rows.  The loop runs over the accepted contracts that have deliveries, a
-    list bounded by the contracts table, which does not grow with the data.
+    list bounded by the contracts table, which does not grow with the data, and
+contracts are written several at a time.
 
     Returns ``(contract_id, rows_written)`` read back from the written folders.
     """
@@ -123,22 +124,30 @@ def write_contract_csv(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
         (r["contract_id"], [c["name"] for c in r["cols"]])
         for r in used.select("contract_id", "cols").orderBy("contract_id").collect()
     ]
-    results = []
-    for contract_id, names in plans:
-        out = f"{root.rstrip('/')}/contract_id={contract_id}"
-        rows = staged.where(F.col("contract_id") == contract_id)
-        cols = [
-            F.col("delivery_id").cast("string").alias("delivery_id"),
-            F.col("line_no").cast("string").alias("line_no"),
-        ]
-        cols += [F.get(F.col("values"), i).alias(n) for i, n in enumerate(names)]
-        cols.append(F.col("dirty_flag").cast("string").alias("dirty_flag"))
-        rows.select(*cols).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(out)
-        back = spark.read.options(header="true").csv(out)
-        results.append(back.select(F.lit(contract_id).cast("long").alias("contract_id")))
-    if not results:
+
+    def write_one(contract_id, names):
+        def run():
+            out = f"{root.rstrip('/')}/contract_id={contract_id}"
+            cols = [
+                F.col("delivery_id").cast("string").alias("delivery_id"),
+                F.col("line_no").cast("string").alias("line_no"),
+            ]
+            cols += [F.get(F.col("values"), i).alias(n) for i, n in enumerate(names)]
+            cols.append(F.col("dirty_flag").cast("string").alias("dirty_flag"))
+            staged.where(F.col("contract_id") == contract_id).select(*cols).write.mode(
+                "overwrite"
+            ).options(**CSV_WRITE_OPTIONS).csv(out)
+
+        return run
+
+    run_concurrently([write_one(cid, names) for cid, names in plans])
+    if not plans:
         return spark.createDataFrame([], "contract_id BIGINT, rows_written BIGINT")
-    allrows = results[0]
-    for r in results[1:]:
-        allrows = allrows.unionByName(r)
-    return allrows.groupBy("contract_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    # Each part file starts with its own header, which the reader drops per file;
+    # reading the root discovers ``contract_id``, so one scan counts every folder.
+    back = spark.read.options(header="true").csv(root).where(
+        F.col("contract_id").isin([cid for cid, _ in plans])
+    )
+    return back.groupBy(F.col("contract_id").cast("long").alias("contract_id")).agg(
+        F.count(F.lit(1)).alias("rows_written")
+    )

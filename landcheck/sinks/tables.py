@@ -9,7 +9,7 @@ from landcheck.operators.contracts import contract_specs
 from landcheck.operators.keys import latest_rows_by_key
 from landcheck.operators.rows import quarantine_rows
 from landcheck.session import shared_dir
-from landcheck.sinks.files import path_exists
+from landcheck.sinks.files import path_exists, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
 TYPED_VALUE = {"STRING": "string_value", "INTEGER": "int_value", "DATE": "date_value"}
@@ -24,7 +24,8 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     and overwritten per delivery, so a rerun replaces a delivery's rows.  Judged
     cells are staged once, partitioned by contract, so each contract's write
     reads only its rows; the loop is over the accepted contracts that have
-    deliveries, a list bounded by the contracts table.
+    deliveries, a list bounded by the contracts table, and contracts are written
+several at a time.
 
     Returns ``(contract_id, rows_written, malformed_rows)`` read back from the tables.
     """
@@ -42,35 +43,37 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
         (r["contract_id"], [(c["name"], c["type"]) for c in r["cols"]])
         for r in used.orderBy("contract_id").collect()
     ]
-    results = []
-    for contract_id, columns in plans:
-        out = f"{root.rstrip('/')}/contract_id={contract_id}"
-        rows = staged.where(F.col("contract_id") == contract_id)
-        cols = [F.col("delivery_id"), F.col("line_no")]
-        cols += [
-            F.get(F.col("cells"), i)[TYPED_VALUE[typ]].alias(name)
-            for i, (name, typ) in enumerate(columns)
-        ]
-        cols.append(F.col("malformed").alias("is_malformed"))
-        rows.select(*cols).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("delivery_id").parquet(out)
-        mine = rows.select("delivery_id").distinct()
-        back = spark.read.parquet(out).select("delivery_id", "is_malformed").join(
-            mine, "delivery_id", "left_semi"
-        )
-        results.append(
-            back.agg(
-                F.count(F.lit(1)).alias("rows_written"),
-                F.count_if("is_malformed").alias("malformed_rows"),
-            ).select(F.lit(contract_id).cast("long").alias("contract_id"), "*")
-        )
-    if not results:
+
+    def write_one(contract_id, columns):
+        def run():
+            out = f"{root.rstrip('/')}/contract_id={contract_id}"
+            cols = [F.col("delivery_id"), F.col("line_no")]
+            cols += [
+                F.get(F.col("cells"), i)[TYPED_VALUE[typ]].alias(name)
+                for i, (name, typ) in enumerate(columns)
+            ]
+            cols.append(F.col("malformed").alias("is_malformed"))
+            staged.where(F.col("contract_id") == contract_id).select(*cols).write.mode(
+                "overwrite"
+            ).option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(out)
+
+        return run
+
+    run_concurrently([write_one(cid, cols) for cid, cols in plans])
+    if not plans:
         return spark.createDataFrame([], "contract_id BIGINT, rows_written BIGINT, malformed_rows BIGINT")
-    out_df = results[0]
-    for r in results[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df.where(F.col("rows_written") > 0)
+    # Every table has ``is_malformed``; reading the root discovers both partition
+    # columns, so one scan counts all tables, limited to the deliveries just written.
+    written = staged.select("contract_id", "delivery_id").distinct()
+    back = (
+        spark.read.parquet(root)
+        .select(F.col("contract_id").cast("long").alias("contract_id"), "delivery_id", "is_malformed")
+        .join(written, ["contract_id", "delivery_id"], "left_semi")
+    )
+    return back.groupBy("contract_id").agg(
+        F.count(F.lit(1)).alias("rows_written"),
+        F.count_if("is_malformed").alias("malformed_rows"),
+    )
 
 
 def write_quarantine(judged: DataFrame, root: str) -> DataFrame:
