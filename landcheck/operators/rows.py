@@ -75,16 +75,34 @@ def _judged_cell(x: Column, shape_ok: Column) -> Column:
     )
 
 
+# Deliveries broadcast to the line scan at most: a (delivery_id, contract_id)
+# pair takes about 16 bytes, so the default bound is about 400 MB per executor.
+# Sessions can change it with ``landcheck.broadcastDeliveryRows``.
+BROADCAST_DELIVERY_ROWS = 25_000_000
+
+
+def delivery_contracts(deliveries: DataFrame) -> DataFrame:
+    """``(delivery_id, contract_id)``, marked for broadcast when its row count is within the bound.
+
+    The count is exact (Parquet answers it from file footers), so the broadcast
+    size is proven before the plan relies on it.  Beyond the bound the lines are
+    shuffle-joined on ``delivery_id``, and adaptive execution splits the
+    partition of a delivery that holds an outsized share of the lines.
+    """
+    d = deliveries.select("delivery_id", "contract_id")
+    spark = deliveries.sparkSession
+    bound = int(spark.conf.get("landcheck.broadcastDeliveryRows", str(BROADCAST_DELIVERY_ROWS)))
+    return F.broadcast(d) if d.count() <= bound else d
+
+
 def attach_contracts(lines: DataFrame, deliveries: DataFrame, specs: DataFrame) -> DataFrame:
     """Lines of known deliveries with their delivery's compiled contract (null when rejected).
 
-    The join to deliveries is on ``delivery_id``; Spark broadcasts the narrow
-    ``(delivery_id, contract_id)`` side when its size allows and otherwise
-    shuffles both sides, with adaptive execution splitting a skewed delivery.
-    The compiled contracts come from a table that does not grow with the data.
+    The join to deliveries is on ``delivery_id`` (see ``delivery_contracts`` for
+    when it is broadcast).  The compiled contracts come from a table that does
+    not grow with the data, and Spark broadcasts them.
     """
-    d = deliveries.select("delivery_id", "contract_id")
-    return lines.join(d, "delivery_id").join(specs, "contract_id", "left")
+    return lines.join(delivery_contracts(deliveries), "delivery_id").join(specs, "contract_id", "left")
 
 
 def evaluate_lines(lines_with_specs: DataFrame) -> DataFrame:

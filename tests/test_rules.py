@@ -255,3 +255,16 @@ def test_incremental_equals_full_run(spark, tmp_path):
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, full.collect()))
     again = incremental.run_incremental_verdict(grown, state)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_shuffle_join_beyond_broadcast_bound(spark, tmp_path):
+    t = _scenarios(spark, tmp_path)
+    broadcast = sorted(map(tuple, verdict.delivery_verdict(t).collect()))
+    spark.conf.set("landcheck.broadcastDeliveryRows", "0")
+    try:
+        joined = rows.attach_contracts(rows.data_lines(t.delivery_lines), t.deliveries, contracts.contract_specs(t.contracts))
+        assert "BroadcastHashJoin Inner" not in joined._jdf.queryExecution().executedPlan().toString()
+        shuffled = sorted(map(tuple, verdict.delivery_verdict(t).collect()))
+    finally:
+        spark.conf.unset("landcheck.broadcastDeliveryRows")
+    assert shuffled == broadcast
