@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landcheck.operators.contracts import contract_check
+from landcheck.operators.contracts import contract_check, contract_specs
 from landcheck.operators.rows import accepted_lines
 from landcheck.functions.csv_text import split_fields
 from landcheck.sources.lines import data_lines
@@ -172,3 +172,56 @@ def approx_distinct_keys(t: IntakeTables, relative_sd: float = 0.01) -> DataFram
         estimate.alias("distinct_keys_estimate"),
         (estimate < F.lit(0.95) * actual).alias("suspect"),
     )
+
+
+def header_check(t: IntakeTables) -> DataFrame:
+    """Each delivery's header line against its contract's column names, position by position.
+
+    Rows are bound to contract columns by position and the verdict never reads
+    the header, so a sender who reorders or renames columns passes every check
+    while the values land in the wrong columns.  This report finds them.
+    ``status`` is ``match``, ``renamed`` (same count, some names differ),
+    ``missing_columns``, ``extra_columns`` or ``no_header`` (the file has no line
+    1 or it is empty); ``mismatches`` lists ``(position, expected, actual)`` for
+    every differing position, with null for a position one side lacks.  Only
+    header lines are read (``line_no = 1`` reaches the Parquet scan); should a
+    file carry line 1 twice, the one with the lowest ``line_id`` counts.
+    """
+    specs = contract_specs(t.contracts).select(
+        "contract_id", F.transform("cols", lambda c: c["name"]).alias("expected")
+    )
+    d = t.deliveries.select("delivery_id", "contract_id").join(specs, "contract_id")
+    headers = (
+        t.delivery_lines.where((F.col("line_no") == 1) & (F.col("line") != ""))
+        .groupBy("delivery_id")
+        .agg(F.min_by("line", "line_id").alias("header"))
+        .select("delivery_id", split_fields(F.col("header")).alias("actual"))
+    )
+    joined = d.join(headers, "delivery_id", "left")
+    width = F.greatest(F.size("expected"), F.coalesce(F.size("actual"), F.lit(0)))
+    positions = F.sequence(F.lit(1), width)
+    pairs = F.transform(
+        positions,
+        lambda p: F.struct(
+            p.cast("int").alias("position"),
+            F.get(F.col("expected"), p - 1).alias("expected"),
+            F.get(F.col("actual"), p - 1).alias("actual"),
+        ),
+    )
+    mismatches = F.filter(pairs, lambda x: ~F.equal_null(x["expected"], x["actual"]))
+    n_expected, n_actual = F.size("expected"), F.size("actual")
+    status = (
+        F.when(F.col("actual").isNull(), F.lit("no_header"))
+        .when(n_actual < n_expected, F.lit("missing_columns"))
+        .when(n_actual > n_expected, F.lit("extra_columns"))
+        .when(F.size(mismatches) > 0, F.lit("renamed"))
+        .otherwise(F.lit("match"))
+    )
+    return joined.select(
+        "delivery_id",
+        "contract_id",
+        n_expected.cast("int").alias("expected_columns"),
+        F.when(F.col("actual").isNotNull(), n_actual).cast("int").alias("header_columns"),
+        status.alias("status"),
+        F.when(F.col("actual").isNotNull(), mismatches).otherwise(F.array()).alias("mismatches"),
+    )

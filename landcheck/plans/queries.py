@@ -217,3 +217,7 @@ def field_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, tables_dir, "delivery_runs")
     return jobs.single_delivery_run(read_tables(spark, tables_dir), root)
+
+
+def header_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.header_check(read_tables(spark, tables_dir))

@@ -268,3 +268,26 @@ def test_shuffle_join_beyond_broadcast_bound(spark, tmp_path):
     finally:
         spark.conf.unset("landcheck.broadcastDeliveryRows")
     assert shuffled == broadcast
+
+
+def test_header_check(spark, tmp_path):
+    files = {
+        1: [HEADER] + GOOD[:1],
+        2: ["State/Territory,Capital,Population,Percentage,Established,Note"] + GOOD[:1],
+        3: ["State/Territory,Capital,City Population,Percentage,Established"] + GOOD[:1],
+        4: [HEADER + ",Extra"] + GOOD[:1],
+        5: ["", GOOD[0]],
+    }
+    deliveries = [{"id": i, "data": f"/in/h{i}.csv"} for i in range(1, 7)]
+    folder = str(tmp_path / "headers")
+    write_folder(spark, folder, [(1, CAPITALS)], deliveries, files, [])
+    got = {r["delivery_id"]: (r["status"], r["header_columns"], [tuple(m) for m in r["mismatches"]])
+           for r in checks.header_check(read_tables(spark, folder)).collect()}
+    assert got == {
+        1: ("match", 6, []),
+        2: ("renamed", 6, [(3, "City Population", "Population")]),
+        3: ("missing_columns", 5, [(6, "Note", None)]),
+        4: ("extra_columns", 7, [(7, None, "Extra")]),
+        5: ("no_header", None, []),
+        6: ("no_header", None, []),
+    }
