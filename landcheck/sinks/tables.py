@@ -20,20 +20,24 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
 
     Each table has ``delivery_id``, ``line_no``, the contract's columns named
     exactly as in the contract and typed STRING, INT or DATE (values that do not
-    parse are null), and ``is_malformed``.  Tables are partitioned by delivery
-    and overwritten per delivery, so a rerun replaces a delivery's rows.  Judged
+    parse are null), and ``is_malformed``.  Tables are partitioned by business
+    date, and a run replaces the dates it writes, so a rerun over the same
+    deliveries replaces their rows.  The ``rebalance`` hint lets adaptive
+    execution split a date holding an outsized share of rows over several
+    writers and merge small ones, so files stay few and even.  Judged
     cells are staged once, partitioned by contract, so each contract's write
     reads only its rows; the loop is over the accepted contracts that have
     deliveries, a list bounded by the contracts table, and contracts are written
-several at a time.
+    several at a time.
 
     Returns ``(contract_id, rows_written, malformed_rows)`` read back from the tables.
     """
     spark = judged.sparkSession
     staged_path = root.rstrip("/") + "_staged"
-    judged.select("delivery_id", "line_no", "contract_id", "cells", "malformed").write.mode(
-        "overwrite"
-    ).partitionBy("contract_id").parquet(staged_path)
+    dates = t.deliveries.select("delivery_id", "business_date")
+    judged.select("delivery_id", "line_no", "contract_id", "cells", "malformed").join(
+        dates, "delivery_id"
+    ).write.mode("overwrite").partitionBy("contract_id").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     used = t.deliveries.select("contract_id").distinct().join(
@@ -47,23 +51,25 @@ several at a time.
     def write_one(contract_id, columns):
         def run():
             out = f"{root.rstrip('/')}/contract_id={contract_id}"
-            cols = [F.col("delivery_id"), F.col("line_no")]
+            cols = [F.col("business_date"), F.col("delivery_id"), F.col("line_no")]
             cols += [
                 F.get(F.col("cells"), i)[TYPED_VALUE[typ]].alias(name)
                 for i, (name, typ) in enumerate(columns)
             ]
             cols.append(F.col("malformed").alias("is_malformed"))
-            staged.where(F.col("contract_id") == contract_id).select(*cols).write.mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(out)
+            rows = staged.where(F.col("contract_id") == contract_id).select(*cols)
+            rows.hint("rebalance", "business_date").write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("business_date").parquet(out)
 
         return run
 
     run_concurrently([write_one(cid, cols) for cid, cols in plans])
     if not plans:
         return spark.createDataFrame([], "contract_id BIGINT, rows_written BIGINT, malformed_rows BIGINT")
-    # Every table has ``is_malformed``; reading the root discovers both partition
-    # columns, so one scan counts all tables, limited to the deliveries just written.
+    # Every table has ``delivery_id`` and ``is_malformed``; reading the root
+    # discovers the partition columns, so one scan counts all tables, limited
+    # to the deliveries just written.
     written = staged.select("contract_id", "delivery_id").distinct()
     back = (
         spark.read.parquet(root)
