@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 
 from landcheck.operators.contracts import contract_check
 from landcheck.operators.rows import accepted_lines
+from landcheck.session import materialize
 from landcheck.sources.tables import IntakeTables
 
 
+def complete_key_rows(judged: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` of the rows whose key tuple has no null part.
+
+    The rows are emitted by a generator instead of kept by ``where``: Spark
+    pushes a filter on ``key`` below the projection that computes it, so every
+    line would be judged twice; a generator reads the computed column once.
+    """
+    complete = ~F.exists("key", lambda k: k.isNull())
+    return judged.select(F.inline(F.when(complete, F.array(F.struct(*cols)))))
+
+
 def _by_delivery_key(judged: DataFrame) -> DataFrame:
     return judged.groupBy(F.struct("delivery_id", "key").alias("dk"))
 
@@ -51,8 +63,7 @@ def duplicate_key_report(t: IntakeTables) -> DataFrame:
 
 def _complete_keys(t: IntakeTables) -> DataFrame:
     """Distinct key tuples without null parts per delivery, with feed and business date."""
-    judged = accepted_lines(t).where(~F.exists("key", lambda k: k.isNull()))
-    keys = judged.select("delivery_id", "key").distinct()
+    keys = complete_key_rows(accepted_lines(t), "delivery_id", "key").distinct()
     d = t.deliveries.select("delivery_id", "feed_id", "business_date")
     return keys.join(d, "delivery_id")
 
@@ -64,8 +75,12 @@ def cross_delivery_key_overlap(t: IntakeTables) -> DataFrame:
     keys are counted per distinct set; only then are the pairs inside each
     distinct set listed, weighted by that count.  Work therefore grows with the
     number of distinct sharing patterns, not with keys times pairs.
+
+    The distinct keys feed two branches (sharing patterns and keys per
+    delivery), so they are written once to the shared folder first: the lines
+    are read and judged once, and a lost executor recomputes nothing upstream.
     """
-    keys = _complete_keys(t)
+    keys = materialize(_complete_keys(t), "delivery_keys")
     holders = (
         keys.groupBy("feed_id", "business_date", "key")
         .agg(F.array_sort(F.collect_set("delivery_id")).alias("holders"))
@@ -111,7 +126,7 @@ def latest_rows_by_key(lines: DataFrame) -> DataFrame:
     ``delivery_id``.  The choice is a max over a struct, so it is partially
     aggregated and idempotent: merging the result with itself changes nothing.
     """
-    complete = lines.where(~F.exists("key", lambda k: k.isNull()))
+    complete = complete_key_rows(lines, "feed_id", "key", "arrived_at", "delivery_id", "line_no", "line")
     best = complete.groupBy("feed_id", "key").agg(
         F.max(F.struct("arrived_at", "delivery_id", "line_no", "line")).alias("w")
     )

@@ -46,3 +46,18 @@ def work_dir(spark: SparkSession, source: str, name: str) -> str:
 
     tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_dir(spark).rstrip("/"), "landcheck", tag, name])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder of the shared folder and return it read back.
+
+    Used where one intermediate result feeds several branches of a plan: it is
+    computed once, read columnar by every branch, and a lost executor recovers
+    from the written files instead of recomputing the lineage.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = "/".join([shared_dir(spark).rstrip("/"), "landcheck", "staged", f"{name}-{uuid.uuid4().hex}"])
+    df.write.parquet(path)
+    return spark.read.parquet(path)

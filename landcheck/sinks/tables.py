@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landcheck.operators.contracts import contract_specs
 from landcheck.operators.keys import latest_rows_by_key
 from landcheck.operators.rows import quarantine_rows
-from landcheck.session import shared_dir
+from landcheck.session import materialize
 from landcheck.sinks.files import path_exists, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
@@ -98,16 +98,15 @@ def merge_feed_keys(candidates: DataFrame, root: str) -> DataFrame:
 
     ``candidates`` carries ``feed_id, key, delivery_id, line_no, line, arrived_at``.
     The existing table and the candidates are reduced together by
-    ``latest_rows_by_key``; the result is checkpointed before it replaces the
-    feeds' partitions, since it is read from the same place it is written to.
+    ``latest_rows_by_key``; the result is first written to the shared folder
+    (it is read from the same place it then replaces the feeds' partitions of).
     """
     spark = candidates.sparkSession
-    shared_dir(spark)
     merged = latest_rows_by_key(candidates)
     if path_exists(spark, root + "/_SUCCESS"):
         existing = spark.read.parquet(root).select(*merged.columns)
         merged = latest_rows_by_key(existing.unionByName(merged))
-    merged = merged.checkpoint()
+    merged = materialize(merged, "feed_keys")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "feed_id"
     ).parquet(root)
