@@ -291,3 +291,22 @@ def test_header_check(spark, tmp_path):
         5: ("no_header", None, []),
         6: ("no_header", None, []),
     }
+
+
+def test_key_overlap_matches_brute_force(spark, data_dir):
+    import itertools
+    from collections import defaultdict
+
+    t = read_tables(spark, f"{data_dir}/sf0.01")
+    held = defaultdict(set)
+    for r in rows.accepted_lines(t).select("delivery_id", "key").distinct().collect():
+        if all(k is not None for k in r["key"]):
+            held[r["delivery_id"]].add(tuple(r["key"]))
+    place = {r["delivery_id"]: (r["feed_id"], r["business_date"]) for r in t.deliveries.collect()}
+    want = set()
+    for a, b in itertools.combinations(sorted(held), 2):
+        shared = len(held[a] & held[b])
+        if place[a] == place[b] and shared:
+            want.add((*place[a], a, b, shared, len(held[a]), len(held[b])))
+    got = {tuple(r) for r in keys.cross_delivery_key_overlap(t).collect()}
+    assert got == want and want
