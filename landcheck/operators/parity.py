@@ -52,7 +52,7 @@ def _corrupt(fields: F.Column) -> F.Column:
     return out
 
 
-def reference_parity_verdict(t: IntakeTables) -> DataFrame:
+def legacy_verdict(t: IntakeTables) -> DataFrame:
     """Per delivery: the original program's metrics and exit code (null where it would crash)."""
     lines = data_lines(t.delivery_lines).select(
         "delivery_id", split_fields(F.col("line")).alias("fields")

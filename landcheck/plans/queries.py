@@ -115,7 +115,7 @@ def lenient_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def original_program_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parity.reference_parity_verdict(read_tables(spark, tables_dir))
+    return parity.legacy_verdict(read_tables(spark, tables_dir))
 
 
 def incremental_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
