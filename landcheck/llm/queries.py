@@ -19,6 +19,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> str:
+    """The secret key of all pseudonyms, from the environment variable PSEUDONYM_KEY."""
+    return os.environ.get("PSEUDONYM_KEY", "not secret")
+
+
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language and its score for every document; one fold of four is held out from learning."""
     docs = read(spark, folder, "documents")
@@ -54,7 +59,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced; PSEUDONYM_KEY in the environment holds the secret key."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "not secret"))
+    return pseudonyms.pseudonymise(docs, pseudonym_key())
 
 
 def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
