@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landcheck.llm import decontamination, language, lines, packing, pseudonyms, quality
+from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality
 from landcheck.llm.sampling import fold
 
 
@@ -65,3 +65,9 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document; its source is its host."""
     return lines.line_quality(read(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    kept = phrases.without_repeats(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
