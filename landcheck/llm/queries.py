@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality
+from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, substrings
 from landcheck.llm.sampling import fold
 
 
@@ -71,3 +71,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one holds."""
     kept = phrases.without_repeats(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    kept = substrings.without_repeats(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
