@@ -18,10 +18,10 @@ BUNDLE_ROWS = 1000
 PACKED = "shard int, bundle long, keys binary, docs binary"
 
 
-def bundled(docs: DataFrame) -> DataFrame:
-    """doc_id, text and the bundle of every document."""
+def bundled(docs: DataFrame, *more: str) -> DataFrame:
+    """doc_id, text, the bundle and further columns of every document."""
     bundles = max(1, docs.count() // BUNDLE_ROWS)
-    return docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).alias("bundle"))
+    return docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).alias("bundle"), *more)
 
 
 def shards(docs: DataFrame) -> int:
@@ -60,28 +60,55 @@ def joined(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+SCHEMA = pa.schema([("shard", pa.int32()), ("bundle", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary())])
+
+
+def _by_key(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """All keys of a task in order, their values and bundles, and where each distinct key starts."""
+    rows = pa.Table.from_batches(list(batches), SCHEMA)
+    keys, values = joined(rows["keys"], np.uint64), joined(rows["docs"], np.int64)
+    bundle = np.repeat(rows["bundle"].to_numpy(), [len(x) // 8 for x in rows["keys"].to_pylist()])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    return keys, values[order], bundle[order], np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+
+
+def _answers(keys: np.ndarray, values: np.ndarray, bundle: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each bundle."""
+    order = np.argsort(bundle, kind="stable")
+    keys, values, bundle = keys[order], values[order], bundle[order]
+    edges = np.flatnonzero(np.append(True, bundle[1:] != bundle[:-1])[: len(bundle)])
+    for a, b in zip(edges, np.append(edges[1:], len(bundle))):
+        yield from packed(int(bundle[a]), keys[a:b], values[a:b], 1).to_batches()
+
+
 def shared_keys(sent: DataFrame) -> DataFrame:
     """Send back to each bundle those of its keys that several documents hold, with the smallest of these documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches), schema)
-        if not rows.num_rows:
-            return
-        keys, docs = joined(rows["keys"], np.uint64), joined(rows["docs"], np.int64)
-        bundle = np.repeat(rows["bundle"].to_numpy(), [len(x) // 8 for x in rows["keys"].to_pylist()])
-        order = np.argsort(keys, kind="stable")
-        keys, docs, bundle = keys[order], docs[order], bundle[order]
-        group = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        low, high, size = np.minimum.reduceat(docs, group), np.maximum.reduceat(docs, group), np.diff(np.append(group, len(keys)))
-        shared = np.repeat(low < high, size)
-        keys, docs, bundle = keys[shared], np.repeat(low, size)[shared], bundle[shared]
-        order = np.argsort(bundle, kind="stable")
-        keys, docs, bundle = keys[order], docs[order], bundle[order]
-        edges = np.flatnonzero(np.append(True, bundle[1:] != bundle[:-1])) if len(bundle) else np.zeros(0, np.int64)
-        for a, b in zip(edges, np.append(edges[1:], len(bundle))):
-            yield packed(int(bundle[a]), keys[a:b], docs[a:b], 1).to_batches()[0]
-
-    schema = pa.schema([("shard", pa.int32()), ("bundle", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary())])
+        keys, docs, bundle, group = _by_key(batches)
+        if len(keys):
+            low, high, size = np.minimum.reduceat(docs, group), np.maximum.reduceat(docs, group), np.diff(np.append(group, len(keys)))
+            shared = np.repeat(low < high, size)
+            yield from _answers(keys[shared], np.repeat(low, size)[shared], bundle[shared])
+
+    return sent.repartition(parts_of(sent), "shard").mapInArrow(run, PACKED)
+
+
+def summed_keys(sent: DataFrame) -> DataFrame:
+    """Send back to each bundle those of its keys that other bundles hold too, with the sum of all values.
+
+    Each task adds a row for bundle -1 with its number of keys whose sum is positive, and the sum of all values.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, bundle, group = _by_key(batches)
+        if len(keys):
+            total, size = np.add.reduceat(counts, group), np.diff(np.append(group, len(keys)))
+            yield from packed(-1, np.array([(total > 0).sum()], np.uint64), np.array([total.sum()]), 1).to_batches()
+            shared = np.repeat(size > 1, size)
+            yield from _answers(keys[shared], np.repeat(total, size)[shared], bundle[shared])
+
     return sent.repartition(parts_of(sent), "shard").mapInArrow(run, PACKED)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, substrings
+from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, scoring, substrings
 from landcheck.llm.sampling import fold
 
 
@@ -77,3 +77,11 @@ def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     kept = substrings.without_repeats(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language model scores of every document; one fold of ten is held out from learning."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("learned"))
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    scores = scoring.score_texts(docs, "learned", scoring.learn_model(docs.where("learned"), tokenizer), tokenizer)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
