@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, scoring, substrings
+from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, scoring, similarity, substrings
 from landcheck.llm.sampling import fold
 
 
@@ -85,3 +85,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     scores = scoring.score_texts(docs, "learned", scoring.learn_model(docs.where("learned"), tokenizer), tokenizer)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return similarity.similar_documents(read(spark, folder, "documents"))
