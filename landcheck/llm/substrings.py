@@ -23,6 +23,8 @@ ANCHOR = 24
 NEVER = np.uint64(2**64 - 1)
 #: Bytes by which suffixes are ordered before the search starts.
 SEED = 8
+#: Bytes of text whose suffixes are ordered at once.
+BLOCK = 1 << 20
 STRETCHES = "shard int, bundle long, anchors binary, sizes binary, docs binary, starts binary, places binary, data binary, from binary, to binary"
 
 
@@ -109,6 +111,35 @@ def _cover(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
+def _blocks(chosen: np.ndarray, anchors: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Split stretches into blocks of about BLOCK bytes; those with the same anchor stay together."""
+    chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
+    before = np.cumsum(sizes[chosen]) - sizes[chosen]
+    first = np.append(True, np.diff(anchors[chosen]) > 0)[: len(chosen)]
+    block = np.maximum.accumulate(np.where(first, before, 0)) // BLOCK
+    return np.split(chosen, np.flatnonzero(np.diff(block)) + 1)
+
+
+def _later_spans(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Spans of repeated strings in joined stretches, but for each string's earliest place: stretch, start and end in it."""
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    stretch = np.repeat(np.arange(len(sizes)), sizes)
+    offset = np.arange(len(text)) - bounds[stretch]
+    whole = offset + size <= sizes[stretch]
+    when = (np.unique(docs, return_inverse=True)[1][stretch] << 32) + starts[stretch] + offset
+    when[~whole] = np.iinfo(np.int64).max
+    order, same = repeats(text, size)
+    group = np.flatnonzero(~same)
+    earliest = np.repeat(np.minimum.reduceat(when[order], group), np.diff(np.append(group, len(order))))
+    later = order[whole[order] & (when[order] > earliest)]
+    a, b = _spans(_cover(later, later + size, len(text)))
+    cut = np.setdiff1d(bounds[1:-1], np.concatenate((a, b)))  # a span may run on into the next stretch
+    cut = cut[np.searchsorted(a, cut, "right") > np.searchsorted(b, cut, "right")]
+    a, b = np.sort(np.append(a, cut)), np.sort(np.append(b, cut))
+    k = stretch[a]
+    return k, a - bounds[k], b - bounds[k]
+
+
 def _find(rows: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
     """Repeated spans in the stretches of one task, as places in their bundles."""
     get = lambda name, kind: bundles.joined(rows[name], kind)
@@ -123,23 +154,10 @@ def _find(rows: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
         copy = np.zeros(len(sizes), bool)
         copy[order[1:]] = keys[order[1:]] == keys[order[:-1]]
         owners.append(bundle[copy]), low.append(places[copy]), high.append(places[copy] + sizes[copy])
-        kept = np.flatnonzero(~copy)
-        text, bounds = gather_spans(data, (ends - sizes)[kept], ends[kept])
-        stretch = np.repeat(np.arange(len(kept)), sizes[kept])
-        offset = np.arange(len(text)) - bounds[stretch]
-        whole = offset + size <= sizes[kept][stretch]
-        when = (np.unique(docs[kept], return_inverse=True)[1][stretch] << 32) + starts[kept][stretch] + offset
-        when[~whole] = np.iinfo(np.int64).max
-        order, same = repeats(text, size)
-        group = np.flatnonzero(~same)
-        earliest = np.repeat(np.minimum.reduceat(when[order], group), np.diff(np.append(group, len(order))))
-        later = order[whole[order] & (when[order] > earliest)]
-        a, b = _spans(_cover(later, later + size, len(text)))
-        cut = np.setdiff1d(bounds[1:-1], np.concatenate((a, b)))  # a span may run on into the next stretch
-        cut = cut[(np.searchsorted(a, cut, "right") > np.searchsorted(b, cut, "right"))]
-        a, b = np.sort(np.append(a, cut)), np.sort(np.append(b, cut))
-        k = stretch[a]
-        owners.append(bundle[kept][k]), low.append(places[kept][k] + a - bounds[k]), high.append(places[kept][k] + b - bounds[k])
+        for kept in _blocks(np.flatnonzero(~copy), get("anchors", np.uint64), sizes):
+            text, _ = gather_spans(data, (ends - sizes)[kept], ends[kept])
+            k, a, b = _later_spans(text, sizes[kept], docs[kept], starts[kept], size)
+            owners.append(bundle[kept][k]), low.append(places[kept][k] + a), high.append(places[kept][k] + b)
     owner, low, high = np.concatenate(owners), np.concatenate(low), np.concatenate(high)
     order = np.argsort(owner, kind="stable")
     owner, low, high = owner[order], low[order], high[order]
