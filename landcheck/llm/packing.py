@@ -39,7 +39,7 @@ class Tokens:
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(x) for x in vocabulary]
-        self.known, self.pool, self.used = Lexicon(2, np.int64), np.zeros(1 << 20, np.uint16 if len(self.sizes) < 65536 else np.uint32), 0
+        self.known, self.pool, self.used = Lexicon(2, np.int64, 800_000), np.zeros(1 << 20, np.uint16 if len(self.sizes) < 65536 else np.uint32), 0
         self.salt = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 
     def _keep(self, ids: np.ndarray) -> int:
