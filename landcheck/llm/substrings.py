@@ -111,6 +111,12 @@ def _cover(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches that follow each other, computed for about BLOCK bytes at a time."""
+    parts = np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // BLOCK)) + 1)
+    return np.concatenate([span_hashes(_BYTES[data[starts[i[0]] : ends[i[-1]]]], starts[i] - starts[i[0]], ends[i] - starts[i[0]]) for i in parts])
+
+
 def _blocks(chosen: np.ndarray, anchors: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     """Split stretches into blocks of about BLOCK bytes; those with the same anchor stay together."""
     chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
@@ -149,7 +155,7 @@ def _find(rows: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
     owners = [np.repeat(rows["bundle"].to_numpy(), [len(x) // 8 for x in rows["from"].to_pylist()])]
     low, high = [get("from", np.int64)], [get("to", np.int64)]
     if len(sizes):
-        keys = mix(span_hashes(_BYTES[data], ends - sizes, ends) + sizes.astype(np.uint64))
+        keys = mix(_stretch_hashes(data, ends - sizes, ends) + sizes.astype(np.uint64))
         order = np.lexsort((starts, docs, keys))
         copy = np.zeros(len(sizes), bool)
         copy[order[1:]] = keys[order[1:]] == keys[order[:-1]]
