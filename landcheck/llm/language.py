@@ -57,7 +57,7 @@ class Lattice:
         word = np.repeat(np.arange(n), ends - starts)
         marked[np.arange(len(text)) + word + 1] = text
         first = bounds[:-1] + np.arange(n)
-        self.first, self.last = first + np.arange(n), bounds[1:] + 2 * np.arange(n) + n * 0 + 1  # nodes: a word has one more than bytes
+        self.first, self.last = first + np.arange(n), bounds[1:] + 2 * np.arange(n) + 1  # a word has one more node than bytes
         stop = np.repeat(bounds[1:] + np.arange(n) + 1, ends - starts + 1)
         owner = np.repeat(np.arange(n), ends - starts + 1)
         values, found = _BYTES[marked], []
@@ -130,7 +130,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(run, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(docs: DataFrame, pieces: list[bytes], sample_rows: int = 1500, rounds: int = 3) -> tuple[list[str], np.ndarray]:
+def learn_languages(docs: DataFrame, pieces: list[bytes], sample_rows: int = 1000, rounds: int = 3) -> tuple[list[str], np.ndarray]:
     """The languages in `lang` and the pieces' probabilities in each, learned from about `sample_rows` documents."""
     rows = _word_counts(about(docs.where("lang is not null and text is not null"), sample_rows)).toArrow()
     languages = sorted(set(rows.column("lang").to_pylist()))
@@ -143,10 +143,12 @@ def learn_languages(docs: DataFrame, pieces: list[bytes], sample_rows: int = 150
     sizes = np.array([len(x.as_py()) for x in words.dictionary])
     data, ends = np.frombuffer(b"".join(words.dictionary.to_pylist()), np.uint8), np.cumsum(sizes)
     lattice = Lattice(pieces)
-    lattice.edges(data, ends - sizes, ends)
     chances = np.full((len(pieces), len(languages)), 1 / len(pieces))
     for _ in range(rounds):
-        uses = lattice.expected(chances, counts) + 0.01
+        uses = np.full_like(chances, 0.01)
+        for part in np.array_split(np.arange(len(ends)), len(ends) // 20_000 + 1):  # for bounded memory
+            lattice.edges(data, (ends - sizes)[part], ends[part])
+            uses += lattice.expected(chances, counts[part])
         chances = uses / uses.sum(axis=0)
     return languages, chances
 
