@@ -274,7 +274,7 @@ def csv_typed_scan(t: IntakeTables) -> DataFrame:
     """One row per data line and contract column with raw and typed values."""
     judged = accepted_lines(t)
     return judged.select(
-        "delivery_id", "line_no", F.posexplode("cells").alias("pos", "c")
+        "delivery_id", "line_no", F.posexplode_outer("cells").alias("pos", "c")
     ).select(
         "delivery_id",
         "line_no",

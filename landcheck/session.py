@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +23,14 @@ def spread(df: DataFrame) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local runs and tests, a fresh folder is
-    created and set as the checkpoint folder for the session.
+    When the session names none, a new folder in the warehouse, which all
+    executors share too, is set as the checkpoint folder for the session.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
-    folder = tempfile.mkdtemp(prefix="landcheck-")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/landcheck-{uuid.uuid4().hex}"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -44,7 +44,7 @@ def work_dir(spark: SparkSession, source: str, name: str) -> str:
     import hashlib
     import os
 
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1((source if "://" in source else os.path.abspath(source)).encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_dir(spark).rstrip("/"), "landcheck", tag, name])
 
 
@@ -55,8 +55,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     computed once, read columnar by every branch, and a lost executor recovers
     from the written files instead of recomputing the lineage.
     """
-    import uuid
-
     spark = df.sparkSession
     path = "/".join([shared_dir(spark).rstrip("/"), "landcheck", "staged", f"{name}-{uuid.uuid4().hex}"])
     df.write.parquet(path)

@@ -9,7 +9,7 @@ from landcheck.operators.contracts import contract_specs
 from landcheck.operators.keys import latest_rows_by_key
 from landcheck.operators.rows import quarantine_rows
 from landcheck.session import materialize
-from landcheck.sinks.files import path_exists, run_concurrently
+from landcheck.sinks.files import child_names, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
 TYPED_VALUE = {"STRING": "string_value", "INTEGER": "int_value", "DATE": "date_value"}
@@ -21,8 +21,8 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     Each table has ``delivery_id``, ``line_no``, the contract's columns named
     exactly as in the contract and typed STRING, INT or DATE (values that do not
     parse are null), and ``is_malformed``.  Tables are partitioned by business
-    date, and a run replaces the dates it writes, so a rerun over the same
-    deliveries replaces their rows.  The ``rebalance`` hint lets adaptive
+    date, and a run replaces the rows of the deliveries it writes; other
+    deliveries of the same date stay.  The ``rebalance`` hint lets adaptive
     execution split a date holding an outsized share of rows over several
     writers and merge small ones, so files stay few and even.  Judged
     cells are staged once, partitioned by contract, so each contract's write
@@ -57,7 +57,14 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
                 for i, (name, typ) in enumerate(columns)
             ]
             cols.append(F.col("malformed").alias("is_malformed"))
-            rows = staged.where(F.col("contract_id") == contract_id).select(*cols)
+            own = staged.where(F.col("contract_id") == contract_id)
+            rows = own.select(*cols)
+            if child_names(spark, out):
+                # A date is rewritten whole, so rows of its other deliveries are carried over.
+                old = spark.read.schema(rows.schema).parquet(out)
+                old = old.join(own.select("business_date").distinct(), "business_date", "left_semi")
+                old = old.join(own.select("delivery_id").distinct(), "delivery_id", "left_anti")
+                rows = rows.unionByName(old)
             rows.hint("rebalance", "business_date").write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("business_date").parquet(out)
@@ -89,8 +96,9 @@ def write_quarantine(judged: DataFrame, root: str) -> DataFrame:
     the written rows read back.
     """
     spark = judged.sparkSession
-    quarantine_rows(judged).write.mode("overwrite").partitionBy("target").parquet(root)
-    return spark.read.parquet(root).select("delivery_id", "line_no", "target", "reasons", "line")
+    rows = quarantine_rows(judged)
+    rows.write.mode("overwrite").partitionBy("target").parquet(root)
+    return spark.read.schema(rows.schema).parquet(root).select("delivery_id", "line_no", "target", "reasons", "line")
 
 
 def merge_feed_keys(candidates: DataFrame, root: str) -> DataFrame:
@@ -103,11 +111,11 @@ def merge_feed_keys(candidates: DataFrame, root: str) -> DataFrame:
     """
     spark = candidates.sparkSession
     merged = latest_rows_by_key(candidates)
-    if path_exists(spark, root + "/_SUCCESS"):
-        existing = spark.read.parquet(root).select(*merged.columns)
+    if any(name.startswith("feed_id=") for name in child_names(spark, root)):
+        existing = spark.read.parquet(root).withColumn("feed_id", F.col("feed_id").cast("long")).select(*merged.columns)
         merged = latest_rows_by_key(existing.unionByName(merged))
     merged = materialize(merged, "feed_keys")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "feed_id"
     ).parquet(root)
-    return spark.read.parquet(root)
+    return spark.read.schema(merged.schema).parquet(root)

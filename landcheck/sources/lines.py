@@ -34,7 +34,7 @@ def csv_field_split(delivery_lines: DataFrame) -> DataFrame:
         "delivery_id",
         "line_no",
         F.size("fields").cast("int").alias("n_fields"),
-        F.posexplode("fields").alias("pos", "value"),
+        F.posexplode_outer("fields").alias("pos", "value"),
     ).select(
         "delivery_id",
         "line_no",

@@ -1,5 +1,6 @@
 """Written outputs read back exactly: typed tables per contract and CSV folders per contract."""
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -90,3 +91,26 @@ def test_contract_csv_round_trip(spark, data_dir, tmp_path):
             )
             want = [(r["delivery_id"], r["line_no"], tuple(r["values"]), r["dirty_flag"]) for r in flagged_rows]
             assert as_multiset(read) == as_multiset(want)
+
+
+def test_reload_keeps_other_deliveries_of_a_date(spark, tmp_path):
+    t = _folder(spark, tmp_path)
+    judged, root = rows.accepted_lines(t), str(tmp_path / "typed")
+    other = t.deliveries.withColumn("delivery_id", F.col("delivery_id") + 1)
+    tables.write_typed_tables(t, judged, root).collect()
+    moved = dataclasses.replace(t, deliveries=other)
+    tables.write_typed_tables(moved, judged.withColumn("delivery_id", F.col("delivery_id") + 1), root).collect()
+    found = {r["delivery_id"]: r["count"] for r in spark.read.parquet(root).groupBy("delivery_id").count().collect()}
+    assert found == {1: 5, 2: 5}
+
+
+def test_merging_feed_keys_one_by_one(spark, tmp_path):
+    schema = "feed_id BIGINT, key ARRAY<STRING>, delivery_id BIGINT, line_no INT, line STRING, arrived_at TIMESTAMP"
+    day = lambda n: dt.datetime(2026, 1, n)
+    first = [(1, ["a"], 1, 2, "a,1", day(1)), (1, ["b"], 1, 3, "b,1", day(1))]
+    second = [(1, ["b"], 2, 2, "b,2", day(2)), (1, ["c"], 2, 3, "c,2", day(2))]
+    root = str(tmp_path / "keys")
+    for batch in (first, second):
+        merged = tables.merge_feed_keys(spark.createDataFrame(batch, schema), root)
+    assert sorted(r["line"] for r in merged.collect()) == ["a,1", "b,2", "c,2"]
+    assert dict(merged.dtypes)["feed_id"] == "bigint"
