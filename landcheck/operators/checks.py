@@ -93,14 +93,13 @@ def file_name_check(t: IntakeTables) -> DataFrame:
     )
 
 
-def _per_accepted_delivery(t: IntakeTables) -> DataFrame:
-    metrics = delivery_metrics(accepted_lines(t))
+def _per_accepted_delivery(t: IntakeTables, metrics: DataFrame) -> DataFrame:
     return accepted_deliveries(t).select("delivery_id").join(metrics, "delivery_id", "left")
 
 
 def primary_key_check(t: IntakeTables) -> DataFrame:
     """Lines against distinct typed key tuples (null equal to null); code 3 when keys repeat."""
-    m = _per_accepted_delivery(t)
+    m = _per_accepted_delivery(t, delivery_metrics(accepted_lines(t)))
     actual, keys = _zero("actual_count"), _zero("distinct_keys")
     return m.select(
         "delivery_id",
@@ -112,7 +111,8 @@ def primary_key_check(t: IntakeTables) -> DataFrame:
 
 def malformed_row_check(t: IntakeTables) -> DataFrame:
     """Malformed lines per delivery; a single one gives code 4."""
-    m = _per_accepted_delivery(t)
+    faults = accepted_lines(t).groupBy("delivery_id").agg(F.count_if("malformed").alias("malformed_rows"))
+    m = _per_accepted_delivery(t, faults)
     bad = _zero("malformed_rows")
     return m.select(
         "delivery_id",
@@ -123,7 +123,14 @@ def malformed_row_check(t: IntakeTables) -> DataFrame:
 
 def column_shape_check(t: IntakeTables) -> DataFrame:
     """Lines with too few and too many fields per delivery; any gives code 4."""
-    m = _per_accepted_delivery(t)
+    n_columns = contract_check(t.contracts).where("valid").select("contract_id", "n_columns")
+    expected = t.deliveries.select("delivery_id", "contract_id").join(n_columns, "contract_id")
+    widths = _width_counts(t).join(expected, "delivery_id")
+    faults = widths.groupBy("delivery_id").agg(
+        F.sum(F.when(F.col("n_fields") < F.col("n_columns"), F.col("lines"))).alias("short_rows"),
+        F.sum(F.when(F.col("n_fields") > F.col("n_columns"), F.col("lines"))).alias("long_rows"),
+    )
+    m = _per_accepted_delivery(t, faults)
     short, long_ = _zero("short_rows"), _zero("long_rows")
     return m.select(
         "delivery_id",
@@ -133,19 +140,23 @@ def column_shape_check(t: IntakeTables) -> DataFrame:
     )
 
 
+def _width_counts(t: IntakeTables) -> DataFrame:
+    """Lines per delivery and number of fields; lines are split but not judged."""
+    return (
+        data_lines(t.delivery_lines)
+        .select("delivery_id", F.size(split_fields(F.col("line"))).cast("int").alias("n_fields"))
+        .groupBy("delivery_id", "n_fields")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
 def field_count_profile(t: IntakeTables) -> DataFrame:
     """Histogram of field counts per delivery beside the contract's expected count."""
     n_cols = (
         contract_check(t.contracts).where("valid").select("contract_id", "n_columns")
     )
     d = t.deliveries.select("delivery_id", "contract_id").join(n_cols, "contract_id")
-    counts = (
-        data_lines(t.delivery_lines)
-        .select("delivery_id", F.size(split_fields(F.col("line"))).cast("int").alias("n_fields"))
-        .groupBy("delivery_id", "n_fields")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    return counts.join(d, "delivery_id").select(
+    return _width_counts(t).join(d, "delivery_id").select(
         "delivery_id", "n_fields", "lines", F.col("n_columns").alias("expected_fields")
     )
 

@@ -30,9 +30,21 @@ TYPES = ["STRING", "INTEGER", "DATE"]
 STRING_ARRAY_PATTERN = r'^\[(?:"(?:[^"\\]|\\.)*+"(?:,"(?:[^"\\]|\\.)*+")*+)?\]\z'
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _clean_body(body: Column) -> Column:
-    no_bom = F.regexp_replace(body, r"^\x{FEFF}", "")
-    return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
+    """The body's JSON text, or null when the whole text is not exactly one JSON value.
+
+    Spark's JSON functions stop at the end of the first value and accept single
+    quotes.  So the text is parsed strictly as the first of two array elements.
+    The second is the text's own hash, which the text cannot hold: it comes out
+    second only when nothing follows the first value.
+    """
+    text = F.regexp_replace(F.regexp_replace(body, r"^\x{FEFF}", ""), r"^\s+|\s+$", "")
+    mark = F.md5(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "ARRAY<STRING>", STRICT_JSON)
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1) == mark), F.get(pair, 0))
 
 
 def parse_contracts(contracts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landcheck.operators.rows import accepted_lines, flagged_rows
+from landcheck.operators.rows import accepted_lines
 from landcheck.operators.verdict import delivery_verdict
 from landcheck.sources.tables import IntakeTables
 
@@ -59,10 +59,10 @@ def violation_summary_by_column(t: IntakeTables) -> DataFrame:
 
 def top_violating_columns(t: IntakeTables, n: int = 3) -> DataFrame:
     """For each feed, the ``n`` column and rule pairs with the most field violations."""
-    v = _field_violations(t).select("delivery_id", "column_name", "rule")
+    v = _field_violations(t).groupBy("delivery_id", "column_name", "rule").agg(F.count(F.lit(1)).alias("n"))
     feeds = t.deliveries.select("delivery_id", "feed_id")
     per_pair = v.join(feeds, "delivery_id").groupBy("feed_id", "column_name", "rule").agg(
-        F.count(F.lit(1)).alias("violations")
+        F.sum("n").alias("violations")
     )
     w = Window.partitionBy("feed_id").orderBy(
         F.col("violations").desc(), F.col("column_name").asc(), F.col("rule").asc()
@@ -74,14 +74,16 @@ def top_violating_columns(t: IntakeTables, n: int = 3) -> DataFrame:
 
 
 def dirty_rate_by_feed(t: IntakeTables) -> DataFrame:
-    """Share of dirty lines per feed and business month."""
-    flagged = flagged_rows(accepted_lines(t)).select("delivery_id", "dirty_flag")
+    """Share of dirty lines per feed and business month; lines are counted per delivery before the join."""
+    counts = accepted_lines(t).groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("dirty").alias("dirty")
+    )
     d = t.deliveries.select(
         "delivery_id", "feed_id", F.trunc("business_date", "month").alias("month")
     )
-    grouped = flagged.join(d, "delivery_id").groupBy("feed_id", "month").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.sum("dirty_flag").cast("long").alias("dirty_lines"),
+    grouped = counts.join(d, "delivery_id").groupBy("feed_id", "month").agg(
+        F.sum("lines").alias("data_lines"),
+        F.sum("dirty").alias("dirty_lines"),
     )
     return grouped.select(
         "feed_id",

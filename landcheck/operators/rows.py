@@ -75,10 +75,11 @@ def _judged_cell(x: Column, shape_ok: Column) -> Column:
     )
 
 
-# Deliveries broadcast to the line scan at most: a (delivery_id, contract_id)
-# pair takes about 16 bytes, so the default bound is about 400 MB per executor.
-# Sessions can change it with ``landcheck.broadcastDeliveryRows``.
-BROADCAST_DELIVERY_ROWS = 25_000_000
+# Deliveries broadcast to the line scan at most: with its hash table, a
+# (delivery_id, contract_id) pair takes up to about 100 bytes, so the default
+# bound is about 200 MB per executor.  Sessions can change it with
+# ``landcheck.broadcastDeliveryRows``.
+BROADCAST_DELIVERY_ROWS = 2_000_000
 
 
 def delivery_contracts(deliveries: DataFrame) -> DataFrame:
@@ -105,9 +106,13 @@ def attach_contracts(lines: DataFrame, deliveries: DataFrame, specs: DataFrame)
     return lines.join(delivery_contracts(deliveries), "delivery_id").join(specs, "contract_id", "left")
 
 
-def evaluate_lines(lines_with_specs: DataFrame) -> DataFrame:
-    """Judge every line; see the module docstring for the columns produced."""
+def evaluate_lines(lines_with_specs: DataFrame, *carried: str) -> DataFrame:
+    """Judge every line; see the module docstring for the columns produced.
+
+    ``carried`` names further columns to pass through unchanged.
+    """
     staged = lines_with_specs.select(
+        *carried,
         "delivery_id",
         "line_no",
         "line",
@@ -127,6 +132,7 @@ def evaluate_lines(lines_with_specs: DataFrame) -> DataFrame:
     )
     cells = F.transform("parsed", lambda x: _judged_cell(x, shape_ok))
     with_cells = parsed.select(
+        *carried,
         "delivery_id",
         "line_no",
         "line",
@@ -164,6 +170,7 @@ def evaluate_lines(lines_with_specs: DataFrame) -> DataFrame:
     any_fault = F.exists("cells", lambda x: x["rule"].isNotNull())
     key = F.transform("key_index", lambda k: F.get(F.col("cells"), k)["key_text"])
     return with_cells.select(
+        *carried,
         "delivery_id",
         "line_no",
         "line",
@@ -240,9 +247,10 @@ def dirty_flag(t: IntakeTables) -> DataFrame:
     )
 
 
-def flagged_rows(judged: DataFrame) -> DataFrame:
-    """Contract values exactly as delivered plus ``dirty_flag`` for any broken rule."""
+def flagged_rows(judged: DataFrame, *carried: str) -> DataFrame:
+    """Contract values exactly as delivered plus ``dirty_flag`` for any broken rule, after ``carried`` columns."""
     return judged.select(
+        *carried,
         "delivery_id",
         "line_no",
         F.transform("cells", lambda x: x["raw"]).alias("values"),
@@ -302,18 +310,12 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
 def row_preview(t: IntakeTables, n: int = 20) -> DataFrame:
     """The first ``n`` data lines of each delivery in file order, with their dirty flag.
 
+    Lines are ranked before they are judged, so only the shown ones are judged.
     The rank filter lets Spark keep only the top ``n`` per delivery in each task
     before the shuffle, so a very large delivery sends at most ``n`` rows per task.
     """
-    judged = accepted_lines(t)
     w = Window.partitionBy("delivery_id").orderBy("line_no")
-    ranked = judged.select(
-        "delivery_id",
-        "line_no",
-        "line",
-        F.col("dirty").cast("int").alias("dirty_flag"),
-        F.row_number().over(w).alias("rank"),
-    ).where(F.col("rank") <= n)
-    return ranked.select(
-        "delivery_id", F.col("rank").cast("int").alias("rank"), "line_no", "line", "dirty_flag"
-    )
+    first = data_lines(t.delivery_lines).select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= n)
+    joined = attach_contracts(first, t.deliveries, contract_specs(t.contracts))
+    judged = evaluate_lines(joined.where(F.col("n_columns").isNotNull()), "rank")
+    return judged.select("delivery_id", "rank", "line_no", "line", F.col("dirty").cast("int").alias("dirty_flag"))

@@ -11,10 +11,12 @@ then merges them into the previous table by ``delivery_id``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landcheck.operators.verdict import delivery_verdict
+from landcheck.session import materialize
 from landcheck.sinks.files import child_names, path_exists
 from landcheck.sources.manifests import manifest_scan
 from landcheck.sources.tables import IntakeTables
@@ -35,7 +37,9 @@ def run_incremental_verdict(t: IntakeTables, state_root: str) -> DataFrame:
     versions = committed_versions(spark, state_root)
     snapshot = manifest_scan(t.manifests).select("tag_path", "modified_at", "captures")
     d = t.deliveries.select("delivery_id", "tag_path")
-    if versions:
+    if not versions:
+        merged = delivery_verdict(t)
+    else:
         last = f"{state_root}/v={versions[-1]}"
         old = spark.read.parquet(f"{last}/verdicts")
         old_tags = spark.read.parquet(f"{last}/manifests")
@@ -47,18 +51,10 @@ def run_incremental_verdict(t: IntakeTables, state_root: str) -> DataFrame:
         affected = new.unionByName(rejudged).distinct()
         if affected.isEmpty():
             return old
-    else:
-        old = None
-        affected = d.select("delivery_id")
-    sub = IntakeTables(
-        feeds=t.feeds,
-        contracts=t.contracts,
-        deliveries=t.deliveries.join(affected, "delivery_id", "left_semi"),
-        delivery_lines=t.delivery_lines.join(affected, "delivery_id", "left_semi"),
-        manifests=t.manifests,
-    )
-    fresh = delivery_verdict(sub)
-    merged = fresh if old is None else old.join(affected, "delivery_id", "left_anti").unionByName(fresh)
+        # Written once: the merge below and the line scan, which keeps lines of these deliveries only, both read it.
+        affected = materialize(affected, "affected")
+        fresh = delivery_verdict(replace(t, deliveries=t.deliveries.join(affected, "delivery_id", "left_semi")))
+        merged = old.join(affected, "delivery_id", "left_anti").unionByName(fresh)
     target = f"{state_root}/v={versions[-1] + 1 if versions else 0}"
     snapshot.write.mode("overwrite").parquet(f"{target}/manifests")
     merged.write.mode("overwrite").parquet(f"{target}/verdicts")

@@ -23,9 +23,8 @@ def field_validation_job(t: IntakeTables, output_root: str) -> DataFrame:
     ``return_code`` is 1 when rows differ, else 0; dirty rows alone never fail.
     """
     spark = t.deliveries.sparkSession
-    judged = accepted_lines(t)
-    written = export_deliveries(rendered_rows(t, judged), output_root)
     accepted = accepted_deliveries(t).select("delivery_id")
+    written = export_deliveries(rendered_rows(t, accepted_lines(t)), accepted, output_root)
     back = read_exported_rows(spark, output_root).join(accepted, "delivery_id", "left_semi")
     pairs = resend_pairs(t.deliveries).join(accepted, "delivery_id", "left_semi").join(
         accepted.select(F.col("delivery_id").alias("replaces_delivery_id")),
@@ -42,8 +41,7 @@ def field_validation_job(t: IntakeTables, output_root: str) -> DataFrame:
     )
     dirty = back.groupBy("delivery_id").agg(F.count_if(F.col("text").endswith(",1")).alias("dirty_rows"))
     out = (
-        written.join(accepted, "delivery_id", "left_semi")
-        .join(dirty, "delivery_id", "left")
+        written.join(dirty, "delivery_id", "left")
         .join(compared, "delivery_id", "left")
     )
     return out.select(

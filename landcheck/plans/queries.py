@@ -170,7 +170,8 @@ def failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_per_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     root = work_dir(spark, tables_dir, "delivery_export")
-    return flagged.export_deliveries(flagged.rendered_rows(t, rows.accepted_lines(t)), root)
+    rendered = flagged.rendered_rows(t, rows.accepted_lines(t))
+    return flagged.export_deliveries(rendered, checks.accepted_deliveries(t), root)
 
 
 def csv_per_contract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ def spread(df: DataFrame) -> DataFrame:
     A small table stored as one Parquet row group is read by a single task; the
     row checks that follow are CPU-heavy, so such input is spread first.  A large
     table already has many more splits than cores and passes through unchanged.
+    ``df`` must only scan, filter and project: counting the partitions of a
+    joined frame would run its shuffles.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -48,7 +50,7 @@ def work_dir(spark: SparkSession, source: str, name: str) -> str:
     return "/".join([shared_dir(spark).rstrip("/"), "landcheck", tag, name])
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, *partition_columns: str) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder of the shared folder and return it read back.
 
     Used where one intermediate result feeds several branches of a plan: it is
@@ -57,5 +59,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = "/".join([shared_dir(spark).rstrip("/"), "landcheck", "staged", f"{name}-{uuid.uuid4().hex}"])
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*partition_columns).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

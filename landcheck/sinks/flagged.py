@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from landcheck.functions.csv_text import csv_line
 from landcheck.operators.contracts import contract_specs
 from landcheck.operators.rows import flagged_rows
+from landcheck.session import materialize
 from landcheck.sinks.files import data_files, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
@@ -52,7 +53,7 @@ def rendered_rows(t: IntakeTables, judged: DataFrame) -> DataFrame:
     return headers.unionByName(rows)
 
 
-def export_deliveries(rendered: DataFrame, root: str) -> DataFrame:
+def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFrame:
     """Write one CSV file per delivery under ``root/delivery_id=<id>/``, rows in line order.
 
     Rows are hash-partitioned by delivery and sorted by line number inside each
@@ -62,7 +63,8 @@ def export_deliveries(rendered: DataFrame, root: str) -> DataFrame:
     share of all rows is written by a single task (use ``write_contract_csv``
     when parallel parts are acceptable).
 
-    Returns ``(delivery_id, file_count, rows_written)`` read back from the files.
+    Returns ``(delivery_id, file_count, rows_written)`` read back from the files,
+    one row per ``delivery_id`` of ``ids``.
     """
     spark = rendered.sparkSession
     ordered = (
@@ -76,14 +78,13 @@ def export_deliveries(rendered: DataFrame, root: str) -> DataFrame:
         .partitionBy("delivery_id")
         .text(root)
     )
-    ids = rendered.select("delivery_id").distinct()
     files = data_files(spark, root).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("file_count"))
     lines = (
-        spark.read.text(root)
+        spark.read.schema("value STRING, delivery_id BIGINT").text(root)
         .groupBy("delivery_id")
         .agg((F.count(F.lit(1)) - 1).alias("rows_written"))
     )
-    return ids.join(files, "delivery_id", "left").join(lines, "delivery_id", "left").select(
+    return ids.select("delivery_id").join(files, "delivery_id", "left").join(lines, "delivery_id", "left").select(
         "delivery_id",
         F.coalesce("file_count", F.lit(0)).cast("int").alias("file_count"),
         F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
@@ -93,7 +94,7 @@ def export_deliveries(rendered: DataFrame, root: str) -> DataFrame:
 def read_exported_rows(spark, root: str) -> DataFrame:
     """Data rows of exported files as ``(delivery_id, text)``; headers end in ``dirty_flag``."""
     return (
-        spark.read.text(root)
+        spark.read.schema("value STRING, delivery_id BIGINT").text(root)
         .where(~F.col("value").endswith(",dirty_flag"))
         .select("delivery_id", F.col("value").alias("text"))
     )
@@ -109,14 +110,11 @@ def write_contract_csv(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     list bounded by the contracts table, which does not grow with the data, and
 contracts are written several at a time.
 
-    Returns ``(contract_id, rows_written)`` read back from the written folders.
+    Returns ``(contract_id, rows_written)`` read back from the written folders; a
+    contract whose files hold no data line gets a folder with the header and 0.
     """
     spark = judged.sparkSession
-    staged_path = root.rstrip("/") + "_staged"
-    flagged_rows(judged).join(
-        t.deliveries.select("delivery_id", "contract_id"), "delivery_id"
-    ).write.mode("overwrite").partitionBy("contract_id").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = materialize(flagged_rows(judged, "contract_id"), "flagged", "contract_id")
 
     specs = contract_specs(t.contracts).select("contract_id", "cols")
     used = t.deliveries.select("contract_id").distinct().join(specs, "contract_id")
@@ -144,10 +142,10 @@ contracts are written several at a time.
     if not plans:
         return spark.createDataFrame([], "contract_id BIGINT, rows_written BIGINT")
     # Each part file starts with its own header, which the reader drops per file;
-    # reading the root discovers ``contract_id``, so one scan counts every folder.
-    back = spark.read.options(header="true").csv(root).where(
-        F.col("contract_id").isin([cid for cid, _ in plans])
-    )
-    return back.groupBy(F.col("contract_id").cast("long").alias("contract_id")).agg(
-        F.count(F.lit(1)).alias("rows_written")
+    # reading the root finds ``contract_id``, so one scan counts every folder.
+    back = spark.read.schema("delivery_id STRING, contract_id BIGINT").options(header="true").csv(root)
+    counts = back.groupBy("contract_id").agg(F.count(F.lit(1)).alias("rows"))
+    written = spark.createDataFrame([(cid,) for cid, _ in plans], "contract_id BIGINT")
+    return written.join(counts, "contract_id", "left").select(
+        "contract_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows_written")
     )

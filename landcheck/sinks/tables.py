@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landcheck.operators.contracts import contract_specs
 from landcheck.operators.keys import latest_rows_by_key
@@ -13,6 +14,34 @@ from landcheck.sinks.files import child_names, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
 TYPED_VALUE = {"STRING": "string_value", "INTEGER": "int_value", "DATE": "date_value"}
+SPARK_TYPE = {"STRING": T.StringType, "INTEGER": T.IntegerType, "DATE": T.DateType}
+
+
+def date_partition(columns: list[str]) -> str:
+    """Name of the business date partition of a table with ``columns``: one that no column has in any case."""
+    taken = {c.lower() for c in columns}
+    name = "business_date"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def read_typed_table(spark: SparkSession, root: str, contract_id: int, columns: list[tuple[str, str]]) -> DataFrame:
+    """One contract's typed table; ``columns`` lists its (name, type) pairs in contract order."""
+    strict = _case_sensitive(spark)
+    fields = [T.StructField("delivery_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
+    fields += [T.StructField(name, SPARK_TYPE[typ]()) for name, typ in columns]
+    fields.append(T.StructField("is_malformed", T.BooleanType()))
+    # Files are listed without their date folders, which are no column of the contract.
+    reader = strict.read.schema(T.StructType(fields)).option("recursiveFileLookup", "true")
+    return reader.parquet(f"{root.rstrip('/')}/contract_id={contract_id}")
+
+
+def _case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session in which columns like ``Code`` and ``code`` are two; the caller's setting stays as it is."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
 
 
 def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFrame:
@@ -20,72 +49,77 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
 
     Each table has ``delivery_id``, ``line_no``, the contract's columns named
     exactly as in the contract and typed STRING, INT or DATE (values that do not
-    parse are null), and ``is_malformed``.  Tables are partitioned by business
-    date, and a run replaces the rows of the deliveries it writes; other
-    deliveries of the same date stay.  The ``rebalance`` hint lets adaptive
-    execution split a date holding an outsized share of rows over several
-    writers and merge small ones, so files stay few and even.  Judged
-    cells are staged once, partitioned by contract, so each contract's write
-    reads only its rows; the loop is over the accepted contracts that have
-    deliveries, a list bounded by the contracts table, and contracts are written
-    several at a time.
-
-    Returns ``(contract_id, rows_written, malformed_rows)`` read back from the tables.
+    parse are null), and ``is_malformed``; ``read_typed_table`` reads it.  Files lie
+    in folders by business date, and a run replaces the rows of the deliveries it
+    writes; other deliveries of the same date stay.  The ``rebalance`` hint lets
+    adaptive execution split a date holding an outsized share of rows over several
+    writers and merge small ones, so files stay few and even.  Judged cells are
+    staged once, partitioned by contract, so each contract's write reads only its
+    rows; the loop is over the accepted contracts that have deliveries, a list
+    bounded by the contracts table, and contracts are written several at a time.
+
+    Returns ``(contract_id, rows_written, malformed_rows)`` read back from the
+    tables; a contract whose files hold no data line gets 0.
     """
     spark = judged.sparkSession
-    staged_path = root.rstrip("/") + "_staged"
-    dates = t.deliveries.select("delivery_id", "business_date")
-    judged.select("delivery_id", "line_no", "contract_id", "cells", "malformed").join(
-        dates, "delivery_id"
-    ).write.mode("overwrite").partitionBy("contract_id").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    root = root.rstrip("/")
+    dates = t.deliveries.select("delivery_id", F.col("business_date").alias("date"))
+    cells = judged.select("contract_id", "delivery_id", "line_no", "cells", F.col("malformed").alias("is_malformed"))
+    staged_path = f"{root}_staged"
+    cells = cells.join(dates, "delivery_id")
+    cells.write.mode("overwrite").partitionBy("contract_id").parquet(staged_path)
+    staged = spark.read.schema(cells.schema).parquet(staged_path)
+    strict = _case_sensitive(spark)
+    source = strict.read.schema(cells.schema).parquet(staged_path)
 
     used = t.deliveries.select("contract_id").distinct().join(
         contract_specs(t.contracts).select("contract_id", "cols"), "contract_id"
     )
-    plans = [
-        (r["contract_id"], [(c["name"], c["type"]) for c in r["cols"]])
-        for r in used.orderBy("contract_id").collect()
-    ]
+    plans = [(r["contract_id"], [(c["name"], c["type"]) for c in r["cols"]]) for r in used.collect()]
 
     def write_one(contract_id, columns):
         def run():
-            out = f"{root.rstrip('/')}/contract_id={contract_id}"
-            cols = [F.col("business_date"), F.col("delivery_id"), F.col("line_no")]
-            cols += [
-                F.get(F.col("cells"), i)[TYPED_VALUE[typ]].alias(name)
-                for i, (name, typ) in enumerate(columns)
-            ]
-            cols.append(F.col("malformed").alias("is_malformed"))
-            own = staged.where(F.col("contract_id") == contract_id)
-            rows = own.select(*cols)
+            out = f"{root}/contract_id={contract_id}"
+            partition = date_partition([name for name, _ in columns])
+            own = source.where(F.col("contract_id") == contract_id)
+            values = [F.get("cells", i)[TYPED_VALUE[typ]].alias(name) for i, (name, typ) in enumerate(columns)]
+            rows = own.select(F.col("date").alias(partition), "delivery_id", "line_no", *values, "is_malformed")
             if child_names(spark, out):
                 # A date is rewritten whole, so rows of its other deliveries are carried over.
-                old = spark.read.schema(rows.schema).parquet(out)
-                old = old.join(own.select("business_date").distinct(), "business_date", "left_semi")
+                old = strict.read.schema(rows.schema).parquet(out)
+                old = old.join(own.select(F.col("date").alias(partition)).distinct(), partition, "left_semi")
                 old = old.join(own.select("delivery_id").distinct(), "delivery_id", "left_anti")
                 rows = rows.unionByName(old)
-            rows.hint("rebalance", "business_date").write.mode("overwrite").option(
+            rows.hint("rebalance", partition).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
-            ).partitionBy("business_date").parquet(out)
+            ).partitionBy(partition).parquet(out)
 
         return run
 
     run_concurrently([write_one(cid, cols) for cid, cols in plans])
     if not plans:
         return spark.createDataFrame([], "contract_id BIGINT, rows_written BIGINT, malformed_rows BIGINT")
-    # Every table has ``delivery_id`` and ``is_malformed``; reading the root
-    # discovers the partition columns, so one scan counts all tables, limited
-    # to the deliveries just written.
-    written = staged.select("contract_id", "delivery_id").distinct()
+    # Every table has ``delivery_id`` and ``is_malformed``, so one scan of all files
+    # counts all tables, limited to the deliveries just written.
     back = (
-        spark.read.parquet(root)
-        .select(F.col("contract_id").cast("long").alias("contract_id"), "delivery_id", "is_malformed")
-        .join(written, ["contract_id", "delivery_id"], "left_semi")
+        spark.read.schema("delivery_id BIGINT, is_malformed BOOLEAN")
+        .option("recursiveFileLookup", "true")
+        .parquet(root)
+        .select(
+            F.regexp_extract("_metadata.file_path", r"/contract_id=(-?[0-9]+)/", 1).cast("long").alias("contract_id"),
+            "delivery_id",
+            "is_malformed",
+        )
+        .join(staged.select("contract_id", "delivery_id").distinct(), ["contract_id", "delivery_id"], "left_semi")
+    )
+    counts = back.groupBy("contract_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_malformed").alias("malformed")
     )
-    return back.groupBy("contract_id").agg(
-        F.count(F.lit(1)).alias("rows_written"),
-        F.count_if("is_malformed").alias("malformed_rows"),
+    written = spark.createDataFrame([(cid,) for cid, _ in plans], "contract_id BIGINT")
+    return written.join(counts, "contract_id", "left").select(
+        "contract_id",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows_written"),
+        F.coalesce("malformed", F.lit(0)).cast("long").alias("malformed_rows"),
     )
 
 

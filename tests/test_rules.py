@@ -14,24 +14,24 @@ from landcheck.sources.manifests import manifest_scan
 from landcheck.sources.tables import read_tables
 from tests.helpers import T0, contract_body, write_folder
 
-CAPITALS = contract_body(
+FERRIES = contract_body(
     [
-        {"name": "State/Territory", "type": "STRING", "mandatory": True},
-        {"name": "Capital", "type": "STRING", "mandatory": True},
-        {"name": "State/Territory", "type": "STRING", "mandatory": True},
-        {"name": "City Population", "type": "INTEGER", "mandatory": True},
-        {"name": "Percentage", "type": "INTEGER", "mandatory": True},
-        {"name": "Established", "type": "DATE", "format": "dd-MM-yyyy", "mandatory": True},
-        {"name": "Note", "type": "STRING"},
+        {"name": "Ferry/Hull", "type": "STRING", "mandatory": True},
+        {"name": "Home Port", "type": "STRING", "mandatory": True},
+        {"name": "Seat Count", "type": "INTEGER", "mandatory": True},
+        {"name": "Crew", "type": "INTEGER", "mandatory": True},
+        {"name": "Seat Count", "type": "INTEGER", "mandatory": True},
+        {"name": "Launched", "type": "DATE", "format": "dd-MM-yyyy", "mandatory": True},
+        {"name": "Remark", "type": "STRING"},
     ],
-    ["State/Territory"],
+    ["Ferry/Hull"],
 )
-HEADER = "State/Territory,Capital,City Population,Percentage,Established,Note"
+HEADER = "Ferry/Hull,Home Port,Seat Count,Crew,Launched,Remark"
 GOOD = [
-    "NSW,Sydney,5312163,65,26-01-1788,",
-    "VIC,Melbourne,5078193,76,30-08-1835,x",
-    "QLD,Brisbane,2560720,48,13-09-1825,",
-    "WA,Perth,2085973,79,1-08-1829,",
+    "F1,Arnhold,240,9,17-02-1991,",
+    "F2,Besmouth,118,6,28-11-2004,x",
+    "F3,Cralling,75,4,11-08-2013,",
+    "F4,Dunwick,310,12,3-05-1987,",
 ]
 
 
@@ -87,7 +87,7 @@ def test_date_rule(spark):
 
 def test_contract_errors(spark):
     bodies = [
-        (1, "﻿  " + CAPITALS + "\n"),
+        (1, "﻿  " + FERRIES + "\n"),
         (2, contract_body([{"name": "a", "type": "STRING"}, {"name": "a", "type": "INTEGER"}], ["a"])),
         (3, contract_body([{"name": "a", "type": "string"}], ["a"])),
         (4, contract_body([{"name": "a", "type": "DATE", "format": "dd-mm-yyyy"}], ["a"])),
@@ -96,14 +96,18 @@ def test_contract_errors(spark):
         (7, "[1, 2]"),
         (8, '{"columns": [1], "primary_keys": ["a"]}'),
         (9, '{"columns": [{"name": "a", "type": "STRING"}], "primary_keys": [1]}'),
+        (10, contract_body([{"name": "a", "type": "STRING"}], ["a"]) + " trailing"),
+        (11, contract_body([{"name": "a", "type": "STRING"}], ["a"]) + "]"),
+        (12, contract_body([{"name": "a", "type": "STRING"}], ["a"]).replace('"', "'")),
+        (13, None),
     ]
     df = spark.createDataFrame([(b[0], 1, 1, dt.date(2026, 1, 1), b[1]) for b in bodies],
                                "contract_id BIGINT, feed_id BIGINT, version INT, effective_from DATE, body STRING")
     got = {r["contract_id"]: (r["error"], r["n_columns"]) for r in contracts.contract_check(df).collect()}
     assert got == {1: (None, 6), 2: ("conflict", None), 3: ("type", None), 4: ("format", None),
-                   5: ("key", None), 6: ("key", None), 7: ("json", None), 8: ("json", None), 9: ("json", None)}
+                   5: ("key", None), 6: ("key", None), **{n: ("json", None) for n in range(7, 14)}}
     cols = contracts.contract_columns(df).where("contract_id = 1").orderBy("position").collect()
-    assert [c["column_name"] for c in cols][:3] == ["State/Territory", "Capital", "City Population"]
+    assert [c["column_name"] for c in cols][:3] == ["Ferry/Hull", "Home Port", "Seat Count"]
     assert cols[0]["key_position"] == 1 and cols[5]["mandatory"] is False
 
 
@@ -130,8 +134,8 @@ def _scenarios(spark, tmp_path):
     """The six file scenarios and two field scenarios as deliveries of one folder."""
     missing = [HEADER] + [",".join(l.split(",")[:4] + l.split(",")[5:]) for l in GOOD]
     extra = [HEADER] + [l + ",EXTRA" for l in GOOD]
-    invalid = [HEADER, GOOD[0], "VIC,,5078193,76,30-08-1835,", "QLD,Brisbane,2560720,48,13-14-1825,",
-               "WA,Perth,2085973,seventy,1-08-1829,"]
+    invalid = [HEADER, GOOD[0], "F2,,118,6,28-11-2004,", "F3,Cralling,75,4,11-14-2013,",
+               "F4,Dunwick,310,twelve,3-05-1987,"]
     files = {
         1: [HEADER] + GOOD,
         2: [HEADER] + GOOD,
@@ -165,7 +169,7 @@ def _scenarios(spark, tmp_path):
         ("/in/orphan.tag", "orphan.csv|1", 0),
     ]
     folder = str(tmp_path / "intake")
-    write_folder(spark, folder, [(1, CAPITALS)], deliveries, files, manifests)
+    write_folder(spark, folder, [(1, FERRIES)], deliveries, files, manifests)
     return read_tables(spark, folder)
 
 
@@ -183,13 +187,13 @@ def test_field_scenarios_and_laws(spark, tmp_path):
     assert [flags[(7, n)] for n in range(2, 6)] == [0, 1, 1, 1]
     assert [flags[(1, n)] for n in range(2, 6)] == [0, 0, 0, 0]
     values = {r["line_no"]: r["values"] for r in rows.contract_flag(t).where("delivery_id = 7").collect()}
-    assert values[4][4] == "13-14-1825" and values[3][1] is None and values[5][3] == "seventy"
+    assert values[4][4] == "11-14-2013" and values[3][1] is None and values[5][3] == "twelve"
     corrupt = {r["line_no"] for r in rows.dirty_flag(t).where("delivery_id = 7 AND dirty_flag = 1").collect()}
     assert corrupt == {4, 5}
     dedup = keys.dedup_by_key(t).where("delivery_id = 4").count()
     assert dedup == 4
     report = keys.duplicate_key_report(t).where("delivery_id = 4").collect()
-    assert [(r["key"], r["copies"], r["identical"]) for r in report] == [(["VIC"], 2, True)]
+    assert [(r["key"], r["copies"], r["identical"]) for r in report] == [(["F2"], 2, True)]
 
 
 def test_pairing_and_faults(spark, tmp_path):
@@ -202,12 +206,12 @@ def test_export_and_field_job(spark, tmp_path):
     t = _scenarios(spark, tmp_path)
     root = str(tmp_path / "export")
     out = {r["delivery_id"]: (r["file_count"], r["rows_written"])
-           for r in flagged.export_deliveries(flagged.rendered_rows(t, rows.accepted_lines(t)), root).collect()}
+           for r in flagged.export_deliveries(flagged.rendered_rows(t, rows.accepted_lines(t)), checks.accepted_deliveries(t), root).collect()}
     assert out[8] == (1, 0) and out[1] == (1, 4) and all(v[0] == 1 for v in out.values())
     text = spark.read.text(root + "/delivery_id=7").collect()
     assert text[0][0] == HEADER + ",dirty_flag"
-    assert [r[0] for r in text[1:]] == ["NSW,Sydney,5312163,65,26-01-1788,,0", "VIC,,5078193,76,30-08-1835,,1",
-                                        "QLD,Brisbane,2560720,48,13-14-1825,,1", "WA,Perth,2085973,seventy,1-08-1829,,1"]
+    assert [r[0] for r in text[1:]] == ["F1,Arnhold,240,9,17-02-1991,,0", "F2,,118,6,28-11-2004,,1",
+                                        "F3,Cralling,75,4,11-14-2013,,1", "F4,Dunwick,310,twelve,3-05-1987,,1"]
     job = {r["delivery_id"]: r for r in jobs.field_validation_job(t, str(tmp_path / "fj")).collect()}
     assert job[7]["differing_rows"] == 6 and job[7]["return_code"] == 1 and job[1]["differing_rows"] is None
 
@@ -229,7 +233,7 @@ def test_chain_resolution_with_cycle(spark, tmp_path):
         {"id": 7, "data": "/c7.csv", "replaces": 99},
     ]
     folder = str(tmp_path / "chains")
-    write_folder(spark, folder, [(1, CAPITALS)], deliveries, {}, [])
+    write_folder(spark, folder, [(1, FERRIES)], deliveries, {}, [])
     got = {r["delivery_id"]: (r["root_delivery_id"], r["depth"], r["latest_delivery_id"])
            for r in redelivery.redelivery_chain_resolution(read_tables(spark, folder)).collect()}
     assert got == {1: (1, 0, 3), 2: (1, 1, 3), 3: (1, 2, 3), 4: (1, 3, 3), 5: (None, None, None),
@@ -273,20 +277,20 @@ def test_shuffle_join_beyond_broadcast_bound(spark, tmp_path):
 def test_header_check(spark, tmp_path):
     files = {
         1: [HEADER] + GOOD[:1],
-        2: ["State/Territory,Capital,Population,Percentage,Established,Note"] + GOOD[:1],
-        3: ["State/Territory,Capital,City Population,Percentage,Established"] + GOOD[:1],
+        2: ["Ferry/Hull,Home Port,Seats,Crew,Launched,Remark"] + GOOD[:1],
+        3: ["Ferry/Hull,Home Port,Seat Count,Crew,Launched"] + GOOD[:1],
         4: [HEADER + ",Extra"] + GOOD[:1],
         5: ["", GOOD[0]],
     }
     deliveries = [{"id": i, "data": f"/in/h{i}.csv"} for i in range(1, 7)]
     folder = str(tmp_path / "headers")
-    write_folder(spark, folder, [(1, CAPITALS)], deliveries, files, [])
+    write_folder(spark, folder, [(1, FERRIES)], deliveries, files, [])
     got = {r["delivery_id"]: (r["status"], r["header_columns"], [tuple(m) for m in r["mismatches"]])
            for r in checks.header_check(read_tables(spark, folder)).collect()}
     assert got == {
         1: ("match", 6, []),
-        2: ("renamed", 6, [(3, "City Population", "Population")]),
-        3: ("missing_columns", 5, [(6, "Note", None)]),
+        2: ("renamed", 6, [(3, "Seat Count", "Seats")]),
+        3: ("missing_columns", 5, [(6, "Remark", None)]),
         4: ("extra_columns", 7, [(7, None, "Extra")]),
         5: ("no_header", None, []),
         6: ("no_header", None, []),

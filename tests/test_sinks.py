@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landcheck.operators import rows
 from landcheck.operators.contracts import contract_specs
+from landcheck.plans import queries
 from landcheck.sinks import flagged, tables
 from landcheck.sources.tables import read_tables
 from tests.helpers import as_multiset, contract_body, write_folder
@@ -104,6 +105,41 @@ def test_reload_keeps_other_deliveries_of_a_date(spark, tmp_path):
     assert found == {1: 5, 2: 5}
 
 
+def test_typed_table_with_clashing_column_names(spark, tmp_path):
+    columns = [("Code", "STRING"), ("code", "INTEGER"), ("business_date", "DATE")]
+    body = contract_body([{"name": n, "type": t, "format": "yyyyMMdd"} for n, t in columns], ["Code"])
+    folder, root = str(tmp_path / "intake"), str(tmp_path / "typed")
+    write_folder(spark, folder, [(1, body)], [{"id": 1, "data": "/in/f.csv"}], {1: ["h", "a,1,20260102"]}, [("x", "", 0)])
+    t = read_tables(spark, folder)
+    assert tables.write_typed_tables(t, rows.accepted_lines(t), root).count() == 1
+    table = tables.read_typed_table(spark, root, 1, columns)
+    assert table.columns == ["delivery_id", "line_no", "Code", "code", "business_date", "is_malformed"]
+    assert [tuple(r) for r in table.collect()] == [(1, 2, "a", 1, dt.date(2026, 1, 2), False)]
+
+
+def test_sinks_without_data_lines(spark, tmp_path):
+    folder = str(tmp_path / "intake")
+    write_folder(spark, folder, [(1, BODY)], [{"id": 1, "data": "/in/f.csv"}], {1: LINES[:1]}, [("x", "", 0)])
+    t = read_tables(spark, folder)
+    judged = rows.accepted_lines(t)
+    assert [tuple(r) for r in flagged.write_contract_csv(t, judged, str(tmp_path / "csv")).collect()] == [(1, 0)]
+    assert [tuple(r) for r in tables.write_typed_tables(t, judged, str(tmp_path / "typed")).collect()] == [(1, 0, 0)]
+    assert tables.write_quarantine(judged, str(tmp_path / "quarantine")).count() == 0
+    assert queries.feed_key_table(spark, folder).count() == 0
+
+
+def test_quarantine_split(spark, tmp_path):
+    judged = rows.accepted_lines(_folder(spark, tmp_path))
+    split = tables.write_quarantine(judged, str(tmp_path / "quarantine"))
+    assert {r["line_no"]: (r["target"], r["reasons"], r["line"]) for r in split.collect()} == {
+        2: ("clean", [], LINES[1]),
+        3: ("quarantine", ["date"], LINES[2]),
+        4: ("clean", [], LINES[3]),
+        5: ("quarantine", ["date", "integer"], LINES[4]),
+        6: ("quarantine", ["shape"], LINES[5]),
+    }
+
+
 def test_merging_feed_keys_one_by_one(spark, tmp_path):
     schema = "feed_id BIGINT, key ARRAY<STRING>, delivery_id BIGINT, line_no INT, line STRING, arrived_at TIMESTAMP"
     day = lambda n: dt.datetime(2026, 1, n)

@@ -50,6 +50,24 @@ def test_verdict_stream_equals_batch_in_any_order(spark, data_dir, tmp_path):
     assert as_multiset(again.collect()) == as_multiset(want.collect())
 
 
+def test_held_lines_come_out_once_their_delivery_is_known(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.001")
+    lookup, state = str(tmp_path / "lookup"), str(tmp_path / "state")
+    lines = str(tmp_path / "lines")
+    deliveries = read_table(spark, src, "deliveries")
+    _split(spark, table_path(src, "delivery_lines"), lines, 1, "line_id")
+    read_table(spark, src, "contracts").write.parquet(table_path(lookup, "contracts"))
+    want = contract_flag(read_tables(spark, src)).collect()
+    for rest in (2, 1):
+        deliveries.where(F.col("delivery_id") % 3 >= rest).write.mode("overwrite").parquet(table_path(lookup, "deliveries"))
+        assert 0 < flag_stream(spark, lines, lookup, state).count() < len(want)
+    deliveries.write.mode("overwrite").parquet(table_path(lookup, "deliveries"))
+    assert as_multiset(flag_stream(spark, lines, lookup, state).collect()) == as_multiset(want)
+    # A later batch does not write released lines again.
+    spark.read.parquet(lines).limit(0).write.mode("append").parquet(lines)
+    assert as_multiset(flag_stream(spark, lines, lookup, state).collect()) == as_multiset(want)
+
+
 def test_flag_stream_equals_batch_and_writes_each_line_once(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.001")
     staged = str(tmp_path / "lines")
