@@ -9,13 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landcheck.operators import checks, contracts, keys, pairing, parity, redelivery, reports, rows, verdict
+from landcheck.operators import (
+    checks,
+    contracts,
+    history,
+    keys,
+    lateness,
+    pairing,
+    parity,
+    redelivery,
+    reports,
+    rows,
+    verdict,
+)
 from landcheck.plans import incremental, jobs
 from landcheck.session import work_dir
 from landcheck.sinks import flagged, tables
 from landcheck.sources.lines import csv_field_split
 from landcheck.sources.manifests import manifest_scan
-from landcheck.sources.tables import read_tables
+from landcheck.sources.tables import read_table, read_tables
 
 
 def contract_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +119,13 @@ def estimated_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return verdict.delivery_verdict(read_tables(spark, tables_dir))
+    verdicts = verdict.delivery_verdict(read_tables(spark, tables_dir))
+    return tables.write_table(verdicts, work_dir(spark, tables_dir, "verdicts"))
 
 
 def lenient_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return verdict.delivery_verdict_lenient(read_tables(spark, tables_dir))
+    verdicts = verdict.delivery_verdict_lenient(read_tables(spark, tables_dir))
+    return tables.write_table(verdicts, work_dir(spark, tables_dir, "lenient_verdicts"))
 
 
 def original_program_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,3 +236,20 @@ def delivery_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.header_check(read_tables(spark, tables_dir))
+
+
+def late_and_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return lateness.late_deliveries(t.feeds, read_table(spark, tables_dir, "arrival_deadlines"), t.deliveries)
+
+
+def drifted_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.contract_drift(read_tables(spark, tables_dir))
+
+
+def changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.key_changes(read_tables(spark, tables_dir))
+
+
+def resolved_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.quarantine_resolutions(read_tables(spark, tables_dir))

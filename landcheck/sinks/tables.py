@@ -123,6 +123,12 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     )
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``rows`` and return it read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_quarantine(judged: DataFrame, root: str) -> DataFrame:
     """Write every data line to exactly one of ``root/target=clean`` or ``root/target=quarantine``.
 
