@@ -1,8 +1,8 @@
 """A causal self-attention language model over subword ids, trained and applied with numpy.
 
-A token is predicted from a window of tokens before it: the model gives the chance of the token's class, and the token's
-share of its class is its share in the training text. Frequent tokens are classes of their own. Texts are scored in windows
-that overlap by half, so that each token is scored once and, but for a text's start, with at least half a window before it.
+A token is predicted from a window of tokens before it: the model gives the chance of the token's class. Frequent tokens are
+classes of their own. Another token's share of its class is its share there after the token before it in the training text,
+smoothed by its share in the whole training text. Texts are scored in windows that overlap by half, so that each token is scored once and, but for a text's start, with at least half a window before it.
 """
 
 from __future__ import annotations
@@ -16,12 +16,24 @@ SIZE = 32
 CLASSES = 192
 #: Classes that less frequent tokens share.
 SHARED = 32
+#: Places for pairs of neighbouring tokens, and how many tokens the smoothing of their counts weighs.
+PLACES = 1 << 19
+SMOOTHING = 4.0
+
+
+class Pairs(NamedTuple):
+    """How often less frequent tokens follow another token; a place holds the most frequent of the pairs that fall there."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray  # of each token before and each shared class
 
 
 class Model(NamedTuple):
     weights: dict[str, np.ndarray]
     classes: np.ndarray  # of each token id
-    shares: np.ndarray  # natural logarithm of each id's share of its class
+    shares: np.ndarray  # each id's share of its class
+    pairs: Pairs
     edge: int  # the id that stands before and after each text
 
 
@@ -46,7 +58,37 @@ def _classes(line: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]
             np.add.at(sums, group, follows * total[:, None])
             middle = sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1, keepdims=True))
         classes[ids] = alone + group
-    return classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes]).astype(np.float32)
+    return classes, (counts / np.bincount(classes, counts, CLASSES)[classes]).astype(np.float32)
+
+
+def _place(keys: np.ndarray) -> np.ndarray:
+    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % PLACES
+
+
+def _pairs(line: np.ndarray, classes: np.ndarray) -> Pairs:
+    rare = classes[line[1:]] >= CLASSES - SHARED
+    found, count = np.unique(line[:-1][rare] * len(classes) + line[1:][rare], return_counts=True)
+    order = np.argsort(count, kind="stable")
+    keys, counts = np.full(PLACES, -1, np.int64), np.zeros(PLACES, np.float32)
+    keys[_place(found[order])] = found[order]
+    kept = keys[_place(found)] == found
+    found, count = found[kept], count[kept]
+    counts[_place(found)] = count
+    before, after = np.divmod(found, len(classes))
+    totals = np.bincount(before * SHARED + classes[after] - (CLASSES - SHARED), count, len(classes) * SHARED)
+    return Pairs(keys, counts, totals.astype(np.float32).reshape(-1, SHARED))
+
+
+def _log_shares(model: Model, before: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each target's share of its class after the token before it."""
+    out, kind = np.zeros(len(target), np.float32), model.classes[target] - (CLASSES - SHARED)
+    rare = np.flatnonzero(kind >= 0)
+    before, target, kind = before[rare], target[rare], kind[rare]
+    keys = before * len(model.classes) + target
+    place = _place(keys)
+    count = np.where(model.pairs.keys[place] == keys, model.pairs.counts[place], 0)
+    out[rare] = np.log((count + SMOOTHING * model.shares[target]) / (model.pairs.totals[before, kind] + SMOOTHING))
+    return out
 
 
 def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -136,7 +178,7 @@ def train(texts: list[np.ndarray], vocabulary: int, edge: int, steps: int = 1500
             first[name][rows] = 0.9 * first[name][rows] + 0.1 * change
             second[name][rows] = 0.99 * second[name][rows] + 0.01 * change**2
             w[name][rows] -= pace * first[name][rows] / (np.sqrt(second[name][rows]) + 1e-8)
-    return Model(w, classes, shares, edge)
+    return Model(w, classes, shares, _pairs(line, classes), edge)
 
 
 def score(model: Model, texts: list[np.ndarray], batch: int = 512) -> np.ndarray:
@@ -150,11 +192,12 @@ def score(model: Model, texts: list[np.ndarray], batch: int = 512) -> np.ndarray
             k, at = text[part], start[part][:, None] + np.arange(WINDOW)
             real = (at < lengths[k][:, None])[:, new:]
             at = begin[k][:, None] + np.minimum(at, lengths[k][:, None] - 1)
-            target = line[at[:, new:][real] + 1]
+            before = at[:, new:][real]
+            target = line[before + 1]
             odds = _forward(w, line[at], new)["h"][real] @ w["out"]
             odds += w["bias"]
             odds -= odds.max(axis=1, keepdims=True)
-            value = odds[np.arange(len(odds)), model.classes[target]] + model.shares[target]
+            value = odds[np.arange(len(odds)), model.classes[target]] + _log_shares(model, line[before], target)
             value -= np.log(np.exp(odds, out=odds).sum(axis=1))
             sums += np.bincount(np.repeat(k, real.sum(axis=1)), value, len(texts))
     return sums / np.log(10)
