@@ -188,7 +188,7 @@ def score(model: Model, texts: list[np.ndarray], batch: int = 512) -> np.ndarray
     text, start = windows(lengths, WINDOW // 2)
     sums = np.zeros(len(texts))
     for new, chosen in ((0, np.flatnonzero(start == 0)), (WINDOW // 2, np.flatnonzero(start))):
-        for part in np.split(chosen, range(batch, len(chosen), batch)):
+        for part in (chosen[i : i + batch] for i in range(0, len(chosen), batch)):
             k, at = text[part], start[part][:, None] + np.arange(WINDOW)
             real = (at < lengths[k][:, None])[:, new:]
             at = begin[k][:, None] + np.minimum(at, lengths[k][:, None] - 1)
