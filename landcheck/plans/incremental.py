@@ -17,24 +17,15 @@ from pyspark.sql import DataFrame
 
 from landcheck.operators.verdict import delivery_verdict
 from landcheck.session import materialize
-from landcheck.sinks.files import child_names, path_exists
+from landcheck.sinks.files import committed_versions
 from landcheck.sources.manifests import manifest_scan
 from landcheck.sources.tables import IntakeTables
 
 
-def committed_versions(spark, state_root: str) -> list[int]:
-    out = []
-    for name in child_names(spark, state_root):
-        if name.startswith("v=") and name[2:].isdigit():
-            if path_exists(spark, f"{state_root}/{name}/verdicts/_SUCCESS"):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
 def run_incremental_verdict(t: IntakeTables, state_root: str) -> DataFrame:
     """One incremental run over the tables as they are now; returns the verdict table."""
     spark = t.deliveries.sparkSession
-    versions = committed_versions(spark, state_root)
+    versions = committed_versions(spark, state_root, "verdicts")
     snapshot = manifest_scan(t.manifests).select("tag_path", "modified_at", "captures")
     d = t.deliveries.select("delivery_id", "tag_path")
     if not versions:

@@ -7,6 +7,8 @@ in a folder specific to the input (see ``landcheck.session.work_dir``).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landcheck.operators import (
@@ -23,7 +25,7 @@ from landcheck.operators import (
     verdict,
 )
 from landcheck.plans import incremental, jobs
-from landcheck.session import work_dir
+from landcheck.session import materialize, work_dir
 from landcheck.sinks import flagged, tables
 from landcheck.sources.lines import csv_field_split
 from landcheck.sources.manifests import manifest_scan
@@ -207,19 +209,18 @@ def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_key_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     t = read_tables(spark, tables_dir)
-    passing = verdict.delivery_verdict(t).where(F.col("return_code") == 0).select("delivery_id")
-    d = t.deliveries.select("delivery_id", "feed_id", "arrived_at")
+    # Written once: the merge reads both the passing deliveries and the others.
+    verdicts = materialize(verdict.delivery_verdict(t).select("delivery_id", "return_code"), "verdicts")
+    passing = t.deliveries.join(verdicts.where("return_code = 0"), "delivery_id", "left_semi")
+    arrivals = passing.select("delivery_id", "feed_id", "arrived_at")
     candidates = (
-        rows.accepted_lines(t)
-        .join(passing, "delivery_id", "left_semi")
-        .join(d, "delivery_id")
+        rows.accepted_lines(replace(t, deliveries=passing))
+        .join(arrivals, "delivery_id")
         .select("feed_id", "key", "delivery_id", "line_no", "line", "arrived_at")
     )
     root = work_dir(spark, tables_dir, "feed_keys")
-    return tables.merge_feed_keys(candidates, root).select(
+    return tables.merge_feed_keys(candidates, root, verdicts.where("return_code <> 0")).select(
         "feed_id", "key", "delivery_id", "line_no", "line"
     )
 

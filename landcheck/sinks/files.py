@@ -33,6 +33,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def committed_versions(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Numbers ``n`` of the folders ``root/v=n`` whose ``table`` was written to its end, ascending."""
+    numbers = [int(name[2:]) for name in child_names(spark, root) if name.startswith("v=") and name[2:].isdigit()]
+    return sorted(n for n in numbers if path_exists(spark, f"{root}/v={n}/{table}/_SUCCESS"))
+
+
 def count_lit() -> F.Column:
     return F.count(F.lit(1))
 

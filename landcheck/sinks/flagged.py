@@ -80,7 +80,7 @@ def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFra
     )
     files = data_files(spark, root).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("file_count"))
     lines = (
-        spark.read.schema("value STRING, delivery_id BIGINT").text(root)
+        spark.read.schema("value STRING, delivery_id BIGINT").text(root, lineSep="\n")
         .groupBy("delivery_id")
         .agg((F.count(F.lit(1)) - 1).alias("rows_written"))
     )
@@ -94,7 +94,7 @@ def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFra
 def read_exported_rows(spark, root: str) -> DataFrame:
     """Data rows of exported files as ``(delivery_id, text)``; headers end in ``dirty_flag``."""
     return (
-        spark.read.schema("value STRING, delivery_id BIGINT").text(root)
+        spark.read.schema("value STRING, delivery_id BIGINT").text(root, lineSep="\n")
         .where(~F.col("value").endswith(",dirty_flag"))
         .select("delivery_id", F.col("value").alias("text"))
     )

@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from landcheck.operators.contracts import contract_specs
 from landcheck.operators.keys import latest_rows_by_key
 from landcheck.operators.rows import quarantine_rows
-from landcheck.session import materialize
-from landcheck.sinks.files import child_names, run_concurrently
+from landcheck.sinks.files import child_names, committed_versions, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
 TYPED_VALUE = {"STRING": "string_value", "INTEGER": "int_value", "DATE": "date_value"}
@@ -141,21 +140,26 @@ def write_quarantine(judged: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(root).select("delivery_id", "line_no", "target", "reasons", "line")
 
 
-def merge_feed_keys(candidates: DataFrame, root: str) -> DataFrame:
+def merge_feed_keys(candidates: DataFrame, root: str, withdrawn: DataFrame | None = None) -> DataFrame:
     """Merge the latest row per feed and key into the table at ``root``; idempotent.
 
     ``candidates`` carries ``feed_id, key, delivery_id, line_no, line, arrived_at``.
-    The existing table and the candidates are reduced together by
-    ``latest_rows_by_key``; the result is first written to the shared folder
-    (it is read from the same place it then replaces the feeds' partitions of).
+    ``withdrawn`` lists the ``delivery_id`` of deliveries that do not pass (any
+    more): their rows leave the table.  An older row of such a key comes back
+    when the candidates hold it, so pass the feed's other deliveries with them.
+
+    Every merge writes a new version ``root/v=<n>/keys``, partitioned by feed.  A
+    version counts once Spark has marked it as complete, so a merge that breaks
+    off leaves the last table as it was.
     """
     spark = candidates.sparkSession
     merged = latest_rows_by_key(candidates)
-    if any(name.startswith("feed_id=") for name in child_names(spark, root)):
-        existing = spark.read.parquet(root).withColumn("feed_id", F.col("feed_id").cast("long")).select(*merged.columns)
+    versions = committed_versions(spark, root, "keys")
+    if versions:
+        existing = spark.read.schema(merged.schema).parquet(f"{root}/v={versions[-1]}/keys").select(*merged.columns)
+        if withdrawn is not None:
+            existing = existing.join(withdrawn.select("delivery_id"), "delivery_id", "left_anti").select(*merged.columns)
         merged = latest_rows_by_key(existing.unionByName(merged))
-    merged = materialize(merged, "feed_keys")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "feed_id"
-    ).parquet(root)
-    return spark.read.schema(merged.schema).parquet(root)
+    target = f"{root}/v={versions[-1] + 1 if versions else 0}/keys"
+    merged.write.mode("overwrite").partitionBy("feed_id").parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)

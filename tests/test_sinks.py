@@ -11,7 +11,7 @@ from landcheck.operators.contracts import contract_specs
 from landcheck.plans import queries
 from landcheck.sinks import flagged, tables
 from landcheck.sources.tables import read_tables
-from tests.helpers import as_multiset, contract_body, write_folder
+from tests.helpers import T0, as_multiset, contract_body, write_folder
 
 # Made-up deliveries: quoted commas, doubled quotes, empty values and a bad integer and date.
 BODY = contract_body(
@@ -150,3 +150,23 @@ def test_merging_feed_keys_one_by_one(spark, tmp_path):
         merged = tables.merge_feed_keys(spark.createDataFrame(batch, schema), root)
     assert sorted(r["line"] for r in merged.collect()) == ["a,1", "b,2", "c,2"]
     assert dict(merged.dtypes)["feed_id"] == "bigint"
+
+
+def test_rows_of_withdrawn_deliveries_leave_the_feed_table(spark, tmp_path):
+    """A later manifest makes delivery 2 fail: delivery 1 gives its rows again, and feed 2 is empty."""
+    folder = str(tmp_path / "intake")
+    deliveries = [
+        {"id": 1, "data": "/in/a.csv", "tag": "/in/a.tag"},
+        {"id": 2, "data": "/in/b.csv", "tag": "/in/b.tag", "arrived": T0 + dt.timedelta(days=1)},
+        {"id": 3, "feed": 2, "data": "/in/c.csv", "tag": "/in/b.tag"},
+    ]
+    old, new = "A1,1,2026-01-31,old", "A1,2,2026-01-31,new"
+    files = {1: [LINES[0], old], 2: [LINES[0], new], 3: [LINES[0], new]}
+    tags = [("/in/a.tag", "a.csv|1", 0), ("/in/b.tag", "b.csv|1", 0)]
+    write_folder(spark, folder, [(1, BODY)], deliveries, files, tags)
+    found = lambda: sorted((r["feed_id"], r["line"]) for r in queries.feed_key_table(spark, folder).collect())
+    assert found() == [(1, new)] == found()
+    write_folder(spark, folder, [(1, BODY)], deliveries, files, [*tags, ("/in/b.tag", "c.csv|1", 5)])
+    assert found() == [(1, old), (2, new)]
+    write_folder(spark, folder, [(1, BODY)], deliveries, files, [*tags, ("/in/b.tag", "c.csv|7", 5)])
+    assert found() == [(1, old)]
