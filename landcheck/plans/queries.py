@@ -19,6 +19,7 @@ from landcheck.operators import (
     lateness,
     pairing,
     parity,
+    proposals,
     redelivery,
     reports,
     rows,
@@ -254,3 +255,8 @@ def changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolved_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.quarantine_resolutions(read_tables(spark, tables_dir))
+
+
+def contract_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return proposals.proposed_columns(t.delivery_lines, t.contracts)
