@@ -122,10 +122,16 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     )
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by ``rows`` and return it read back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, root: str) -> DataFrame:
+    """Write ``rows`` as the next version ``root/v=<n>/rows`` of a table and return it read back.
+
+    The greatest version that Spark has marked as complete is the current table;
+    results of earlier runs that are still being read stay whole.
+    """
+    versions = committed_versions(rows.sparkSession, root, "rows")
+    target = f"{root}/v={versions[-1] + 1 if versions else 0}/rows"
+    rows.write.mode("overwrite").parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def write_quarantine(judged: DataFrame, root: str) -> DataFrame:

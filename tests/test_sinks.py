@@ -170,3 +170,9 @@ def test_rows_of_withdrawn_deliveries_leave_the_feed_table(spark, tmp_path):
     assert found() == [(1, old), (2, new)]
     write_folder(spark, folder, [(1, BODY)], deliveries, files, [*tags, ("/in/b.tag", "c.csv|7", 5)])
     assert found() == [(1, old)]
+
+
+def test_earlier_results_stay_readable(spark, tmp_path):
+    root = str(tmp_path / "table")
+    first, second = (tables.write_table(spark.range(n), root) for n in (3, 5))
+    assert (first.count(), second.count()) == (3, 5)
