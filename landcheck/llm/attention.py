@@ -2,11 +2,13 @@
 
 A token is predicted from a window of tokens before it: the model gives the chance of the token's class. Frequent tokens are
 classes of their own. Another token's share of its class is its share there after the token before it in the training text,
-smoothed by its share in the whole training text. Texts are scored in windows that overlap by half, so that each token is scored once and, but for a text's start, with at least half a window before it.
+smoothed by its share in the whole training text. Classes and shares come from counts of neighbouring tokens, which may cover far
+more text than the weights are trained on. Texts are scored in windows that overlap by half, so that each token is scored once and, but for a text's start, with at least half a window before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +18,18 @@ SIZE = 32
 CLASSES = 192
 #: Classes that less frequent tokens share.
 SHARED = 32
-#: Places for pairs of neighbouring tokens, and how many tokens the smoothing of their counts weighs.
-PLACES = 1 << 19
+#: How many tokens the smoothing of the counts of neighbouring tokens weighs.
 SMOOTHING = 4.0
 
+#: Sums counts of neighbouring tokens: takes a function that gives each pair (before, after) a group, or -1 to leave it out, and
+#: returns the distinct groups and their sums.
+Sums = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], tuple[np.ndarray, np.ndarray]]
+
 
 class Pairs(NamedTuple):
-    """How often less frequent tokens follow another token; a place holds the most frequent of the pairs that fall there."""
+    """How often tokens follow another token."""
 
-    keys: np.ndarray
+    keys: np.ndarray  # token before * vocabulary + token, in order
     counts: np.ndarray
     totals: np.ndarray  # of each token before and each shared class
 
@@ -37,46 +42,52 @@ class Model(NamedTuple):
     edge: int  # the id that stands before and after each text
 
 
-def _classes(line: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+def pair_counts(texts: list[np.ndarray], vocabulary: int, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of neighbouring tokens (token before * vocabulary + token) in order, and how often they occur."""
+    line = _framed(texts, edge)[0]
+    return np.unique(line[:-1] * vocabulary + line[1:], return_counts=True)
+
+
+def grouped(before: np.ndarray, after: np.ndarray, counts: np.ndarray, group: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct groups of some pairs and the sums of their counts."""
+    keys = group(before, after)
+    found, place = np.unique(keys[keys >= 0], return_inverse=True)
+    sums = np.zeros(len(found), np.int64)
+    np.add.at(sums, place, counts[keys >= 0])
+    return found, sums
+
+
+def _classes(sums: Sums, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """Classes and shares of all ids; less frequent ones are grouped by the tokens that they follow."""
-    counts = np.bincount(line[1:], minlength=vocabulary) + 0.1
+    counts = np.full(vocabulary, 0.1)
+    ids, total = sums(lambda before, after: after)
+    counts[ids] += total
     order, alone = np.argsort(-counts, kind="stable"), CLASSES - SHARED
-    classes = np.empty(vocabulary, np.int64)
+    classes = np.full(vocabulary, CLASSES - 1)
     classes[order[:alone]] = np.arange(alone)
-    classes[order[alone:]] = CLASSES - 1
-    rare = np.flatnonzero(classes[line[1:]] == CLASSES - 1)
-    ids, place = np.unique(line[1:][rare], return_inverse=True)
+    keys, count = sums(lambda before, after: np.where(classes[after] == CLASSES - 1, after * CLASSES + classes[before], -1))
+    ids, place = np.unique(keys // CLASSES, return_inverse=True)
     if len(ids) > SHARED:
         follows = np.zeros((len(ids), CLASSES), np.float32)
-        np.add.at(follows, (place, classes[line[:-1][rare]]), 1)
+        follows[place, keys % CLASSES] = count
         total = follows.sum(axis=1)
         follows = np.sqrt(follows / total[:, None])
         middle = follows[np.argsort(-total)[:SHARED]]
         for _ in range(10):
             group = (follows @ middle.T).argmax(axis=1)
-            sums = np.zeros_like(middle)
-            np.add.at(sums, group, follows * total[:, None])
-            middle = sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1, keepdims=True))
+            sizes = np.zeros_like(middle)
+            np.add.at(sizes, group, follows * total[:, None])
+            middle = sizes / np.maximum(1e-9, np.linalg.norm(sizes, axis=1, keepdims=True))
         classes[ids] = alone + group
     return classes, (counts / np.bincount(classes, counts, CLASSES)[classes]).astype(np.float32)
 
 
-def _place(keys: np.ndarray) -> np.ndarray:
-    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % PLACES
-
-
-def _pairs(line: np.ndarray, classes: np.ndarray) -> Pairs:
-    rare = classes[line[1:]] >= CLASSES - SHARED
-    found, count = np.unique(line[:-1][rare] * len(classes) + line[1:][rare], return_counts=True)
-    order = np.argsort(count, kind="stable")
-    keys, counts = np.full(PLACES, -1, np.int64), np.zeros(PLACES, np.float32)
-    keys[_place(found[order])] = found[order]
-    kept = keys[_place(found)] == found
-    found, count = found[kept], count[kept]
-    counts[_place(found)] = count
-    before, after = np.divmod(found, len(classes))
-    totals = np.bincount(before * SHARED + classes[after] - (CLASSES - SHARED), count, len(classes) * SHARED)
-    return Pairs(keys, counts, totals.astype(np.float32).reshape(-1, SHARED))
+def _totals(sums: Sums, classes: np.ndarray) -> np.ndarray:
+    """How often each token stands before each shared class."""
+    alone, totals = CLASSES - SHARED, np.zeros(len(classes) * SHARED, np.float32)
+    keys, count = sums(lambda before, after: np.where(classes[after] >= alone, before * SHARED + classes[after] - alone, -1))
+    totals[keys] = count
+    return totals.reshape(-1, SHARED)
 
 
 def _log_shares(model: Model, before: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -85,8 +96,8 @@ def _log_shares(model: Model, before: np.ndarray, target: np.ndarray) -> np.ndar
     rare = np.flatnonzero(kind >= 0)
     before, target, kind = before[rare], target[rare], kind[rare]
     keys = before * len(model.classes) + target
-    place = _place(keys)
-    count = np.where(model.pairs.keys[place] == keys, model.pairs.counts[place], 0)
+    place = np.searchsorted(model.pairs.keys[:-1], keys)
+    count = np.where(model.pairs.keys[place] == keys, model.pairs.counts[place], 0) if len(model.pairs.keys) else 0
     out[rare] = np.log((count + SMOOTHING * model.shares[target]) / (model.pairs.totals[before, kind] + SMOOTHING))
     return out
 
@@ -149,11 +160,18 @@ def _framed(texts: list[np.ndarray], edge: int) -> tuple[np.ndarray, np.ndarray,
     return line, np.cumsum(lengths) - lengths, lengths
 
 
-def train(texts: list[np.ndarray], vocabulary: int, edge: int, steps: int = 1500, batch: int = 64, rate: float = 0.01, seed: int = 3) -> Model:
-    """Train on the token ids of some texts with Adam."""
+def train(texts: list[np.ndarray], vocabulary: int, edge: int, steps: int = 1500, batch: int = 64, rate: float = 0.01, seed: int = 3, sums: Sums | None = None) -> Model:
+    """Train on the token ids of some texts with Adam.
+
+    With `sums`, classes, shares and totals come from the counts that it sums, and the model's pairs are left for the caller to
+    fill in; otherwise all come from the same texts.
+    """
     random = np.random.default_rng(seed)
     line, begin, lengths = _framed(texts, edge)
-    classes, shares = _classes(line, vocabulary)
+    keys, counts = (np.zeros(0, np.int64),) * 2 if sums else pair_counts(texts, vocabulary, edge)
+    sums = sums or (lambda group: grouped(*np.divmod(keys, vocabulary), counts, group))
+    classes, shares = _classes(sums, vocabulary)
+    pairs = Pairs(keys, counts, _totals(sums, classes))
     normal = lambda *shape: random.normal(0, SIZE**-0.5, shape).astype(np.float32)
     w = {"ids": normal(vocabulary, SIZE), "places": normal(WINDOW, SIZE) * 0, "query": normal(SIZE, SIZE), "key": normal(SIZE, SIZE), "value": normal(SIZE, SIZE) * 0}
     w |= {"out": normal(SIZE, CLASSES), "bias": np.log(np.bincount(classes[line[1:]], minlength=CLASSES) + 1).astype(np.float32)}
@@ -172,13 +190,13 @@ def train(texts: list[np.ndarray], vocabulary: int, edge: int, steps: int = 1500
             rows = slice(None)
             if name == "ids":
                 rows, place = np.unique(line[at], return_inverse=True)
-                sums = np.zeros((len(rows), SIZE), np.float32)
-                np.add.at(sums, place.reshape(-1), change.reshape(-1, SIZE))
-                change = sums
+                total = np.zeros((len(rows), SIZE), np.float32)
+                np.add.at(total, place.reshape(-1), change.reshape(-1, SIZE))
+                change = total
             first[name][rows] = 0.9 * first[name][rows] + 0.1 * change
             second[name][rows] = 0.99 * second[name][rows] + 0.01 * change**2
             w[name][rows] -= pace * first[name][rows] / (np.sqrt(second[name][rows]) + 1e-8)
-    return Model(w, classes, shares, _pairs(line, classes), edge)
+    return Model(w, classes, shares, pairs, edge)
 
 
 def score(model: Model, texts: list[np.ndarray], batch: int = 512) -> np.ndarray:

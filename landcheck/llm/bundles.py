@@ -7,10 +7,11 @@ documents hold is sent once by each bundle, so no task gathers a group of docume
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 #: Documents of a bundle, on average.
@@ -95,23 +96,43 @@ def shared_keys(sent: DataFrame) -> DataFrame:
     return sent.repartition(parts_of(sent), "shard").mapInArrow(run, PACKED)
 
 
+def apart(rows: pa.Table) -> pa.Table:
+    """The same packed keys as a second kind, which `summed_keys` sums apart from the first."""
+    return rows.set_column(0, "shard", pc.subtract(pa.scalar(-1, pa.int32()), rows["shard"]))
+
+
 def summed_keys(sent: DataFrame) -> DataFrame:
-    """Send back to each bundle those of its keys that other bundles hold too, with the sum of all values.
+    """Send back to each bundle the sums of its keys' values over all bundles.
 
-    Each task adds a row for bundle -1 with its number of keys whose sum is positive, and the sum of all values.
+    Keys of the first kind come back (shard 0) if other bundles hold them too. Each task adds a row for bundle -1 with its number of
+    keys whose sum is positive, and the sum of all values. Keys of the second kind come back (shard 1) if their sum is positive, and
+    each task adds all of them once for bundle -1 (shard 2).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, bundle, group = _by_key(batches)
+        rows = pa.Table.from_batches(list(batches), SCHEMA)
+        second = pc.less(rows["shard"], 0)
+        keys, counts, bundle, group = _by_key(rows.filter(pc.invert(second)).to_batches())
         if len(keys):
             total, size = np.add.reduceat(counts, group), np.diff(np.append(group, len(keys)))
             yield from packed(-1, np.array([(total > 0).sum()], np.uint64), np.array([total.sum()]), 1).to_batches()
             shared = np.repeat(size > 1, size)
             yield from _answers(keys[shared], np.repeat(total, size)[shared], bundle[shared])
+        keys, counts, bundle, group = _by_key(rows.filter(second).to_batches())
+        if len(keys):
+            total, size = np.add.reduceat(counts, group), np.diff(np.append(group, len(keys)))
+            yield from _marked(packed(-1, keys[group][total > 0], total[total > 0], 1).to_batches(), 2)
+            known = np.repeat(total > 0, size)
+            yield from _marked(_answers(keys[known], np.repeat(total, size)[known], bundle[known]), 1)
 
     return sent.repartition(parts_of(sent), "shard").mapInArrow(run, PACKED)
 
 
+def _marked(batches: Iterable[pa.RecordBatch], shard: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.set_column(0, "shard", pa.array(np.full(batch.num_rows, shard), pa.int32()))
+
+
 def parts_of(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

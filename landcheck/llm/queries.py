@@ -82,8 +82,7 @@ def documents_without_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language model scores of every document; one fold of ten is held out from learning."""
     docs = read(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("learned"))
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    scores = scoring.score_texts(docs, "learned", scoring.learn_model(docs.where("learned"), tokenizer), tokenizer)
+    scores = scoring.score_texts(docs, "learned", tokenizer_file("byte_bpe_50k.json"))
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

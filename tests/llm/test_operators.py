@@ -166,9 +166,23 @@ def test_learned_models_on_held_out_rows(spark):
 def test_scores_use_all_training_words(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = docs.withColumn("learned", F.col("doc_id") % 2 == 0)
-    found = {r.doc_id: r for r in scoring.score_texts(rows, "learned", scoring.learn_model(rows, path, steps=30), path).collect()}
+    found = {r.doc_id: r for r in scoring.score_texts(rows, "learned", path, steps=30).collect()}
     words = {r[0]: re.findall(WORD, lower(text_of(r))) for r in ROWS}
     seen = Counter(w for i, x in words.items() if i % 2 == 0 for w in [*x, None])
     for i, x in words.items():
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(x) + 1, sum(seen[w] > 0 for w in [*x, None]), sum(seen.values()))
         assert found[i].score < 0
+
+
+def test_scores_know_neighbours_outside_the_sample(spark):
+    """Words that always stand together are likely together, though the attention is trained on hardly any document."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words = sorted(x[1:] for x in Tokenizer.from_file(path).get_vocab() if re.fullmatch("Ġ[a-z]{5,}", x))[:2000]
+    pairs = list(zip(words[::2], words[1::2]))
+    rows = [(k, " ".join(f"{a} {b}" for a, b in pairs[k % 20 :: 20]), True) for k in range(400)]
+    together, apart = " ".join(f"{a} {b}" for a, b in pairs[:40]), " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs[:40], pairs[1:41]))
+    table = spark.createDataFrame(rows + [(2000, together, False), (2001, apart, False)], "doc_id long, text string, learned boolean")
+    found = {r.doc_id: r.score for r in scoring.score_texts(table, "learned", path, sample_rows=2, steps=5).where("not learned").collect()}
+    assert found[2000] > found[2001] + 20
