@@ -10,7 +10,15 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit(0)).cast("string").cast("binary")), F.lit(folds))
 
 
+#: Hashes that choose rows lie below this, so that a share of one row in any table is more than nothing.
+RANGE = 1 << 62
+
+
+def _drawn(key: str) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(RANGE))
+
+
 def about(rows: DataFrame, wanted: int, key: str = "doc_id") -> DataFrame:
     """About `wanted` rows, chosen by a hash of their key; all of them if there are no more."""
     there = rows.count()
-    return rows if there <= wanted else rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < wanted * 1_000_000 // there)
+    return rows if there <= wanted else rows.where(_drawn(key) < wanted * RANGE // there)

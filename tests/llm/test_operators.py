@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, scoring, similarity, substrings
+from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, sampling, scoring, similarity, substrings
 
 SCHEMA = "doc_id long, text string, source string, shard int"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -186,3 +186,7 @@ def test_scores_know_neighbours_outside_the_sample(spark):
     table = spark.createDataFrame(rows + [(2000, together, False), (2001, apart, False)], "doc_id long, text string, learned boolean")
     found = {r.doc_id: r.score for r in scoring.score_texts(table, "learned", path, sample_rows=2, steps=5).where("not learned").collect()}
     assert found[2000] > found[2001] + 20
+
+
+def test_samples_of_very_large_tables(spark):
+    assert 800 < sampling.about(spark.range(2_000_000_000), 1000, "id").count() < 1200
