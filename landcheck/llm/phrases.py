@@ -65,9 +65,10 @@ def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
         for batch in small_batches(rows.to_batches()):
             words = find_words(batch.column("text"))
             starts, anchors = _anchors(words, size)
-            new = np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)]
+            owner = words.owner()[starts]
+            new = np.append(True, (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]))[: len(anchors)]
             keys.append(anchors[new])
-            ids.append(batch.column("doc_id").to_numpy(zero_copy_only=False)[words.owner()[starts[new]]])
+            ids.append(batch.column("doc_id").to_numpy(zero_copy_only=False)[owner[new]])
         return bundles.packed(rows["bundle"][0].as_py(), *bundles.extremes(np.concatenate(keys), np.concatenate(ids)), parts)
 
     def confirm(rows: pa.Table, answers: pa.Table) -> pa.Table:

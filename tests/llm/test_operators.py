@@ -190,3 +190,9 @@ def test_scores_know_neighbours_outside_the_sample(spark):
 
 def test_samples_of_very_large_tables(spark):
     assert 800 < sampling.about(spark.range(2_000_000_000), 1000, "id").count() < 1200
+
+
+def test_recurring_passage_in_neighbouring_rows(spark):
+    text = " ".join(LONG.split()[:50])
+    rows = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_removed for r in phrases.without_repeats(rows).collect()} == {1: 0, 2: 50}
