@@ -13,8 +13,6 @@ from landcheck.llm.columns import bound
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
-#: Bits of a sorted key that hold a window's place in its text.
-PLACE = (1 << 26) - 1
 
 
 def words(text: Column) -> Column:
@@ -28,10 +26,10 @@ def repeated_window_words(words: Column) -> Column:
     """
 
     def count(w: Column) -> Column:
-        keys = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(w[i], w[i + 1], w[i + 2]).bitwiseAND(~PLACE).bitwiseOR(i.cast("long")))
-        same = lambda x, y: F.coalesce(x.bitwiseAND(~PLACE) == y.bitwiseAND(~PLACE), F.lit(False))
+        keys = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(F.xxhash64(w[i], w[i + 1], w[i + 2]).alias("hash"), i.cast("long").alias("place")))
+        same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
         twice = lambda s: F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1)))
-        places = F.sort_array(F.transform(bound(F.sort_array(keys), twice), lambda x: x.bitwiseAND(PLACE)))
+        places = F.sort_array(F.transform(bound(F.sort_array(keys), twice), lambda x: x["place"]))
         return bound(places, lambda p: F.aggregate(F.transform(p, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(3).cast("long")))), F.lit(0).cast("long"), lambda a, b: a + b))
 
     return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(count(words))

@@ -196,3 +196,9 @@ def test_recurring_passage_in_neighbouring_rows(spark):
     text = " ".join(LONG.split()[:50])
     rows = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)
     assert {r.doc_id: r.n_removed for r in phrases.without_repeats(rows).collect()} == {1: 0, 2: 50}
+
+
+def test_windows_with_nearly_equal_hashes_differ(spark):
+    """The hashes of the first and the last three words agree in their upper 38 bits."""
+    rows = spark.createDataFrame([(1, "w2297641 x y w2950367 x y")], "doc_id long, text string")
+    assert lines.text_measures(rows).first().n_repeat_words == 0
