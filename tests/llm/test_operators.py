@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, sampling, scoring, similarity, substrings
 
 SCHEMA = "doc_id long, text string, source string, shard int"
@@ -202,3 +203,8 @@ def test_windows_with_nearly_equal_hashes_differ(spark):
     """The hashes of the first and the last three words agree in their upper 38 bits."""
     rows = spark.createDataFrame([(1, "w2297641 x y w2950367 x y")], "doc_id long, text string")
     assert lines.text_measures(rows).first().n_repeat_words == 0
+
+
+def test_one_row_of_each_group_stays(spark, docs):
+    rows = docs.where("doc_id in (1, 2, 8)")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, rows.union(rows), "").collect()) == [1, 8]
