@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from landcheck.llm.sampling import about
+from landcheck.llm.sampling import about_of_each
 from landcheck.llm.words import _BYTES, Lexicon, find_words, gather_spans, small_batches, span_hashes, sums_by_text
 
 UNDETERMINED = "und"
@@ -131,8 +131,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def learn_languages(docs: DataFrame, pieces: list[bytes], sample_rows: int = 1000, rounds: int = 3) -> tuple[list[str], np.ndarray]:
-    """The languages in `lang` and the pieces' probabilities in each, learned from about `sample_rows` documents."""
-    rows = _word_counts(about(docs.where("lang is not null and text is not null"), sample_rows)).toArrow()
+    """The languages in `lang` and the pieces' probabilities in each, learned from about `sample_rows` documents of all languages."""
+    rows = _word_counts(about_of_each(docs.where("lang is not null and text is not null"), sample_rows, "lang")).toArrow()
     languages = sorted(set(rows.column("lang").to_pylist()))
     if not languages:
         return [], np.zeros((len(pieces), 0))

@@ -22,3 +22,18 @@ def about(rows: DataFrame, wanted: int, key: str = "doc_id") -> DataFrame:
     """About `wanted` rows, chosen by a hash of their key; all of them if there are no more."""
     there = rows.count()
     return rows if there <= wanted else rows.where(_drawn(key) < wanted * RANGE // there)
+
+
+def about_of_each(rows: DataFrame, wanted: int, by: str, key: str = "doc_id") -> DataFrame:
+    """About `wanted` rows, shared out evenly among the values of the text column `by` that is not null.
+
+    A value with fewer rows than its share gives all of them, and leaves the rest to the others. Every value has a row at least.
+    """
+    sizes = rows.groupBy(by).agg(F.count("*").alias("there"), F.min(_drawn(key)).alias("least")).collect()
+    limits, left = [], wanted
+    for k, (value, there, least) in enumerate(sorted(sizes, key=lambda x: x["there"])):
+        share = min(there, left // (len(sizes) - k))
+        left -= share
+        limits.append((value, max(share * RANGE // there, least + 1)))
+    below = rows.sparkSession.createDataFrame(limits, f"`{by}` string, below long")
+    return rows.join(F.broadcast(below), by).where(_drawn(key) < F.col("below")).select(rows.columns)

@@ -208,3 +208,11 @@ def test_windows_with_nearly_equal_hashes_differ(spark):
 def test_one_row_of_each_group_stays(spark, docs):
     rows = docs.where("doc_id in (1, 2, 8)")
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, rows.union(rows), "").collect()) == [1, 8]
+
+
+def test_rare_languages_are_learned(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("lorem ipsum dolor").alias("text"), F.when(F.col("id") == 7, "rare").when(F.col("id") % 100 == 1, "few").otherwise("x").alias("lang"))
+    pieces = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert language.learn_languages(rows, pieces, sample_rows=20)[0] == ["few", "rare", "x"]
+    drawn = {r.lang: r["count"] for r in sampling.about_of_each(rows, 300, "lang").groupBy("lang").count().collect()}
+    assert (drawn["rare"], drawn["few"]) == (1, 30) and 200 < drawn["x"] < 340
