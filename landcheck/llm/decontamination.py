@@ -122,7 +122,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
     """Documents (all columns kept) with n_words, hit_words (indexes of words inside benchmark windows) and items.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A window has `size` words;
-    an item with fewer is one window, and one without words is never found. Null text has no words. Columns of `docs`
+    an item with fewer is one window, and one without words is never found. Rows without an item_id are not searched for. Null text has no words. Columns of `docs`
     named like the new ones are replaced. An empty benchmark leaves every document without hits.
     """
     windows = _windows(benchmark, size).persist()
