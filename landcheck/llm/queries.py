@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landcheck.llm import decontamination, language, lines, packing, phrases, pseudonyms, quality, scoring, similarity, substrings
+from landcheck.llm import (
+    best_fit,
+    decontamination,
+    language,
+    lines,
+    packing,
+    phrases,
+    pseudonyms,
+    quality,
+    ranked_search,
+    resampling,
+    scoring,
+    similarity,
+    substrings,
+)
 from landcheck.llm.sampling import fold
 
 
@@ -89,3 +103,19 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return similarity.similar_documents(read(spark, folder, "documents"))
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as best fit needs, cut only if longer than one."""
+    return best_fit.pack(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts; one in twenty is drawn and ranked."""
+    drawn = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
