@@ -10,12 +10,22 @@ digits within BIGINT range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
+def declaration(body: Column) -> Column:
+    """STRUCT(name, count) that the text of a tag file declares."""
+    first_line = F.regexp_replace(F.substring_index(body, "\n", 1), r"\r\z", "")
+    has_pipe = F.instr(first_line, "|") > 0
+    parts = F.split(first_line, r"\|", 3)
+    count_text = F.get(parts, 1)
+    count = F.when(F.regexp_like(count_text, F.lit(COUNT_PATTERN)), count_text.try_cast("long"))
+    return F.struct(F.when(has_pipe, F.get(parts, 0)).alias("name"), F.when(has_pipe, count).alias("count"))
+
+
 def manifest_scan(manifests: DataFrame) -> DataFrame:
     """One row per distinct tag path: declared name and count of its latest capture."""
     latest = manifests.groupBy("tag_path").agg(
@@ -23,15 +33,11 @@ def manifest_scan(manifests: DataFrame) -> DataFrame:
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("captures"),
     )
-    first_line = F.regexp_replace(F.substring_index(F.col("body"), "\n", 1), r"\r\z", "")
-    has_pipe = F.instr(first_line, "|") > 0
-    parts = F.split(first_line, r"\|", 3)
-    count_text = F.get(parts, 1)
-    count = F.when(F.regexp_like(count_text, F.lit(COUNT_PATTERN)), count_text.try_cast("long"))
+    declared = declaration(F.col("body"))
     return latest.select(
         "tag_path",
-        F.when(has_pipe, F.get(parts, 0)).alias("declared_name"),
-        F.when(has_pipe, count).alias("declared_count"),
+        declared["name"].alias("declared_name"),
+        declared["count"].alias("declared_count"),
         "modified_at",
         "captures",
     )
