@@ -145,14 +145,17 @@ def contract_columns(contracts: DataFrame) -> DataFrame:
     )
 
 
-def contract_specs(contracts: DataFrame) -> DataFrame:
+def contract_specs(contracts: DataFrame, any_key: bool = False) -> DataFrame:
     """The compiled form of each valid contract, one row per contract.
 
+    With ``any_key``, contracts whose only fault is their primary key count as valid.
+
     ``cols`` holds, per column in position order, its name, type, mandatory flag
     and, for DATE columns, the compiled regex and capture-group numbers.
     ``key_index`` lists the 0-based positions of the key columns in key order.
     """
-    p = parse_contracts(contracts).where(F.col("error").isNull())
+    p = parse_contracts(contracts)
+    p = p.where(F.col("error").isNull() | (F.lit(any_key) & (F.col("error") == "key")))
     names = F.transform("columns", lambda c: c["name"])
     compiled = F.transform(
         "columns",

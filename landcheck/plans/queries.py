@@ -15,6 +15,7 @@ from landcheck.operators import (
     checks,
     contracts,
     history,
+    key_search,
     keys,
     lateness,
     pairing,
@@ -260,3 +261,7 @@ def resolved_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contract_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return proposals.proposed_columns(t.delivery_lines, t.contracts)
+
+
+def key_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return key_search.proposed_keys(read_tables(spark, tables_dir))
