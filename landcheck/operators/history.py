@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -55,14 +57,17 @@ def key_changes(t: IntakeTables) -> DataFrame:
     """Each delivery in which a key's row differs from the delivery before it, with the changed columns.
 
     Only deliveries that pass every check count, so each holds a key once.  Values are
-    compared by column name and typed value, also across contract versions.
+    compared by column name and typed value, also across contract versions; a column
+    without a name is listed as null.
     """
-    passing = delivery_verdict(t).where("return_code = 0").select("delivery_id")
-    arrivals = t.deliveries.join(passing, "delivery_id", "left_semi").select("delivery_id", "feed_id", "arrived_at")
+    verdicts = delivery_verdict(t).where("return_code = 0").select("delivery_id")
+    # Written once: only lines of passing deliveries are judged again.
+    passing = materialize(t.deliveries.join(verdicts, "delivery_id", "left_semi"), "passing_deliveries")
+    arrivals = passing.select("delivery_id", "feed_id", "arrived_at")
     typed = F.transform(
         "cells",
         lambda c: F.struct(
-            c["name"],
+            F.coalesce(F.concat(F.lit("."), c["name"]), F.lit("")).alias("name"),  # no name is no map key
             F.coalesce(
                 F.concat(F.lit("text "), c["string_value"]),
                 F.concat(F.lit("integer "), c["int_value"].cast("string")),
@@ -70,7 +75,7 @@ def key_changes(t: IntakeTables) -> DataFrame:
             ),
         ),
     )
-    judged = accepted_lines(t).select("delivery_id", "key", "line", F.map_from_entries(typed).alias("row"))
+    judged = accepted_lines(replace(t, deliveries=passing)).select("delivery_id", "key", "line", F.map_from_entries(typed).alias("row"))
     rows = complete_key_rows(judged, "delivery_id", "key", "line", "row").join(arrivals, "delivery_id")
     order = Window.partitionBy("feed_id", "key").orderBy("arrived_at", "delivery_id")
     before = F.lag(F.struct("delivery_id", "line", "row")).over(order)
@@ -83,7 +88,7 @@ def key_changes(t: IntakeTables) -> DataFrame:
         "key",
         "delivery_id",
         F.col("before.delivery_id").alias("previous_delivery_id"),
-        changed.alias("changed_columns"),
+        F.transform(changed, lambda n: F.when(n != "", F.substring(n, 2, 1 << 30))).alias("changed_columns"),
         F.col("before.line").alias("previous_line"),
         "line",
     ).where(F.size("changed_columns") > 0)

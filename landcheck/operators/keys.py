@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landcheck.operators.checks import accepted_deliveries
 from landcheck.operators.contracts import contract_check
 from landcheck.operators.rows import accepted_lines
 from landcheck.session import materialize
+from landcheck.sources.lines import data_lines
 from landcheck.sources.tables import IntakeTables
 
 
@@ -34,15 +36,17 @@ def _by_delivery_key(judged: DataFrame) -> DataFrame:
 
 
 def dedup_by_key(t: IntakeTables) -> DataFrame:
-    """One line per delivery and key tuple: the first in file order, text exactly."""
-    first = _by_delivery_key(accepted_lines(t)).agg(
-        F.min(F.struct("line_no", "line")).alias("first")
-    )
-    return first.select(
-        F.col("dk.delivery_id").alias("delivery_id"),
-        F.col("first.line_no").alias("line_no"),
-        F.col("first.line").alias("line"),
-    )
+    """One line per delivery and key tuple: the first in file order, text exactly.
+
+    Only keys and line numbers are aggregated.  The lines that repeat a key are few,
+    and all others pass through without being shuffled or sorted.
+    """
+    keys = materialize(accepted_lines(t).select("delivery_id", "line_no", "key"), "line_keys")
+    dk = F.struct("delivery_id", "key").alias("dk")
+    repeated = keys.groupBy(dk).agg(F.min("line_no").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    later = keys.select(dk, "delivery_id", "line_no").join(repeated, "dk").where("line_no > first").select("delivery_id", "line_no")
+    lines = data_lines(t.delivery_lines).join(accepted_deliveries(t).select("delivery_id"), "delivery_id", "left_semi")
+    return lines.join(later, ["delivery_id", "line_no"], "left_anti").select("delivery_id", "line_no", "line")
 
 
 def duplicate_key_report(t: IntakeTables) -> DataFrame:
@@ -50,7 +54,8 @@ def duplicate_key_report(t: IntakeTables) -> DataFrame:
     grouped = _by_delivery_key(accepted_lines(t)).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("line_no").alias("first_line_no"),
-        (F.min("line") == F.max("line")).alias("identical"),
+        # Numbers instead of texts, which would have to be sorted.
+        (F.min(F.xxhash64("line")) == F.max(F.xxhash64("line"))).alias("identical"),
     )
     return grouped.where(F.col("copies") >= 2).select(
         F.col("dk.delivery_id").alias("delivery_id"),
@@ -89,18 +94,10 @@ def cross_delivery_key_overlap(t: IntakeTables) -> DataFrame:
     patterns = holders.groupBy("feed_id", "business_date", "holders").agg(
         F.count(F.lit(1)).alias("keys")
     )
-    n = F.size("holders")
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.transform(
-                F.slice("holders", i + 2, n - i - 1),
-                lambda b: F.struct(F.get(F.col("holders"), i).alias("a"), b.alias("b")),
-            ),
-        )
-    )
+    # Two generators in a row, so that no row holds all pairs of a set.
+    firsts = patterns.select("*", F.posexplode("holders").alias("i", "a"))
     shared = (
-        patterns.select("feed_id", "business_date", "keys", F.inline(pairs))
+        firsts.select("feed_id", "business_date", "keys", "a", F.explode(F.slice("holders", F.col("i") + 2, F.size("holders"))).alias("b"))
         .groupBy("feed_id", "business_date", "a", "b")
         .agg(F.sum("keys").alias("shared_keys"))
     )

@@ -9,7 +9,7 @@ from landcheck.operators.checks import accepted_deliveries
 from landcheck.operators.redelivery import resend_pairs, text_counts
 from landcheck.operators.rows import accepted_lines
 from landcheck.operators.verdict import delivery_verdict
-from landcheck.sinks.flagged import export_deliveries, read_exported_rows, rendered_rows
+from landcheck.sinks.flagged import read_exported_rows, rendered_rows, write_deliveries
 from landcheck.sources.tables import IntakeTables
 
 
@@ -24,8 +24,8 @@ def field_validation_job(t: IntakeTables, output_root: str) -> DataFrame:
     """
     spark = t.deliveries.sparkSession
     accepted = accepted_deliveries(t).select("delivery_id")
-    written = export_deliveries(rendered_rows(t, accepted_lines(t)), accepted, output_root)
-    back = read_exported_rows(spark, output_root).join(accepted, "delivery_id", "left_semi")
+    write_deliveries(rendered_rows(t, accepted_lines(t)), output_root)
+    back = read_exported_rows(spark, output_root)
     pairs = resend_pairs(t.deliveries).join(accepted, "delivery_id", "left_semi").join(
         accepted.select(F.col("delivery_id").alias("replaces_delivery_id")),
         "replaces_delivery_id",
@@ -39,14 +39,13 @@ def field_validation_job(t: IntakeTables, output_root: str) -> DataFrame:
     compared = pairs.join(diffs, "delivery_id", "left").select(
         "delivery_id", F.coalesce("differing", F.lit(0)).cast("long").alias("differing_rows")
     )
-    dirty = back.groupBy("delivery_id").agg(F.count_if(F.col("text").endswith(",1")).alias("dirty_rows"))
-    out = (
-        written.join(dirty, "delivery_id", "left")
-        .join(compared, "delivery_id", "left")
+    written = back.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("rows_written"), F.count_if(F.col("text").endswith(",1")).alias("dirty_rows")
     )
+    out = accepted.join(written, "delivery_id", "left").join(compared, "delivery_id", "left")
     return out.select(
         "delivery_id",
-        "rows_written",
+        F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
         F.coalesce("dirty_rows", F.lit(0)).cast("long").alias("dirty_rows"),
         "differing_rows",
         F.when(F.col("differing_rows") > 0, F.lit(1)).otherwise(F.lit(0)).alias("return_code"),

@@ -18,6 +18,7 @@ from landcheck.operators.contracts import contract_check
 from landcheck.operators.rows import accepted_lines
 from landcheck.operators.verdict import delivery_verdict
 from landcheck.session import materialize
+from landcheck.sinks.files import path_exists
 from landcheck.sinks.flagged import write_contract_csv
 from landcheck.sinks.tables import write_table
 from landcheck.sources.files import file_ends, file_lines, file_texts
@@ -81,11 +82,15 @@ def landed_verdict(t: IntakeTables, ends: DataFrame, output: str) -> DataFrame:
 
 
 def validate_file(spark: SparkSession, contract: str, data: str, tag: str, output: str) -> int:
-    """Check one delivered file, write its flagged rows as CSV under ``output`` and return its code."""
+    """Check one delivered file, write its flagged rows as CSV under ``output`` and return its code.
+
+    Without a tag file, nothing declares the number of rows, so the code is 1.
+    """
     one = F.lit(1).cast("long").alias("file_id")
     names = spark.createDataFrame([(1, data)], "file_id BIGINT, data_path STRING")
     lines = materialize(file_lines(spark, data).select(one, "line_no", "line"), "landed_lines")
-    t = landed_tables(names, lines, file_texts(spark, tag).select(one, "body"), file_texts(spark, contract).select(one, "body"))
+    tags = file_texts(spark, tag).select(one, "body") if path_exists(spark, tag) else spark.createDataFrame([], "file_id BIGINT, body STRING")
+    t = landed_tables(names, lines, tags, file_texts(spark, contract).select(one, "body"))
     write_contract_csv(t, accepted_lines(t), output)
     code = delivery_verdict(t).first()["return_code"]
     return REJECTED_CONTRACT if code is None else code

@@ -222,7 +222,7 @@ def feed_key_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("feed_id", "key", "delivery_id", "line_no", "line", "arrived_at")
     )
     root = work_dir(spark, tables_dir, "feed_keys")
-    return tables.merge_feed_keys(candidates, root, verdicts.where("return_code <> 0")).select(
+    return tables.merge_feed_keys(candidates, root, verdicts.where("return_code IS DISTINCT FROM 0")).select(
         "feed_id", "key", "delivery_id", "line_no", "line"
     )
 

@@ -17,18 +17,6 @@ from landcheck.session import materialize
 from landcheck.sinks.files import data_files, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "escapeQuotes": "true",
-    "quoteAll": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 HEADER_LINE_NO = 0
 
 
@@ -53,7 +41,7 @@ def rendered_rows(t: IntakeTables, judged: DataFrame) -> DataFrame:
     return headers.unionByName(rows)
 
 
-def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFrame:
+def write_deliveries(rendered: DataFrame, root: str) -> None:
     """Write one CSV file per delivery under ``root/delivery_id=<id>/``, rows in line order.
 
     Rows are hash-partitioned by delivery and sorted by line number inside each
@@ -62,11 +50,7 @@ def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFra
     file per delivery means one writer per delivery: a delivery holding a large
     share of all rows is written by a single task (use ``write_contract_csv``
     when parallel parts are acceptable).
-
-    Returns ``(delivery_id, file_count, rows_written)`` read back from the files,
-    one row per ``delivery_id`` of ``ids``.
     """
-    spark = rendered.sparkSession
     ordered = (
         rendered.repartition("delivery_id")
         .sortWithinPartitions("delivery_id", "line_no")
@@ -78,6 +62,16 @@ def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFra
         .partitionBy("delivery_id")
         .text(root)
     )
+
+
+def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFrame:
+    """Write one CSV file per delivery (see ``write_deliveries``) and count what was written.
+
+    Returns ``(delivery_id, file_count, rows_written)`` read back from the files,
+    one row per ``delivery_id`` of ``ids``.
+    """
+    spark = rendered.sparkSession
+    write_deliveries(rendered, root)
     files = data_files(spark, root).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("file_count"))
     lines = (
         spark.read.schema("value STRING, delivery_id BIGINT").text(root, lineSep="\n")
@@ -104,48 +98,47 @@ def write_contract_csv(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     """Write flagged rows as CSV, one overwritten folder per contract under ``root/contract_id=<id>``.
 
     The header is ``delivery_id, line_no``, the contract's column names, then
-    ``dirty_flag``, in every part file.  Flagged rows are staged once as
-    Parquet partitioned by contract, so each contract's write reads only its own
-    rows.  The loop runs over the accepted contracts that have deliveries, a
-    list bounded by the contracts table, which does not grow with the data, and
-contracts are written several at a time.
+    ``dirty_flag``, in every part file.  Rows and headers are written as text, so a
+    contract may name columns as it likes: twice, like those added here, or not at all.
+    Rows are staged once as Parquet partitioned by contract, so each contract's write
+    reads only its own.  The loop runs over the accepted contracts that have
+    deliveries, a list bounded by the contracts table, which does not grow with the
+    data, and contracts are written several at a time.
 
     Returns ``(contract_id, rows_written)`` read back from the written folders; a
     contract whose files hold no data line gets a folder with the header and 0.
     """
     spark = judged.sparkSession
-    staged = materialize(flagged_rows(judged, "contract_id"), "flagged", "contract_id")
+    rows = flagged_rows(judged, "contract_id")
+    text = F.concat_ws(",", "delivery_id", "line_no", csv_line(F.col("values")), "dirty_flag")
+    staged = materialize(rows.select("contract_id", text.alias("text")), "flagged", "contract_id")
+    filled = {r["contract_id"] for r in staged.select("contract_id").distinct().collect()}
 
-    specs = contract_specs(t.contracts).select("contract_id", "cols")
-    used = t.deliveries.select("contract_id").distinct().join(specs, "contract_id")
-    plans = [
-        (r["contract_id"], [c["name"] for c in r["cols"]])
-        for r in used.select("contract_id", "cols").orderBy("contract_id").collect()
-    ]
+    own, last = F.array(F.lit("delivery_id"), F.lit("line_no")), F.array(F.lit("dirty_flag"))
+    header = csv_line(F.concat(own, F.transform("cols", lambda c: c["name"]), last))
+    specs = contract_specs(t.contracts).select("contract_id", header.alias("header"))
+    plans = t.deliveries.select("contract_id").distinct().join(specs, "contract_id").collect()
 
-    def write_one(contract_id, names):
+    def write_one(contract_id, header):
         def run():
-            out = f"{root.rstrip('/')}/contract_id={contract_id}"
-            cols = [
-                F.col("delivery_id").cast("string").alias("delivery_id"),
-                F.col("line_no").cast("string").alias("line_no"),
-            ]
-            cols += [F.get(F.col("values"), i).alias(n) for i, n in enumerate(names)]
-            cols.append(F.col("dirty_flag").cast("string").alias("dirty_flag"))
-            staged.where(F.col("contract_id") == contract_id).select(*cols).write.mode(
-                "overwrite"
-            ).options(**CSV_WRITE_OPTIONS).csv(out)
+            if contract_id in filled:
+                # Each task writes one file, which starts with the header.
+                place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+                rows = staged.where(F.col("contract_id") == contract_id).select("text", place.alias("place"))
+                first = F.when(F.col("place") == 0, F.array(F.lit(header), "text")).otherwise(F.array("text"))
+                rows = rows.select(F.explode(first).alias("text"))
+            else:
+                rows = spark.createDataFrame([(header,)], "text STRING")
+            rows.write.mode("overwrite").text(f"{root.rstrip('/')}/contract_id={contract_id}")
 
         return run
 
-    run_concurrently([write_one(cid, names) for cid, names in plans])
+    run_concurrently([write_one(*plan) for plan in plans])
     if not plans:
         return spark.createDataFrame([], "contract_id BIGINT, rows_written BIGINT")
-    # Each part file starts with its own header, which the reader drops per file;
-    # reading the root finds ``contract_id``, so one scan counts every folder.
-    back = spark.read.schema("delivery_id STRING, contract_id BIGINT").options(header="true").csv(root)
-    counts = back.groupBy("contract_id").agg(F.count(F.lit(1)).alias("rows"))
-    written = spark.createDataFrame([(cid,) for cid, _ in plans], "contract_id BIGINT")
+    back = spark.read.schema("value STRING, contract_id BIGINT").text(root, lineSep="\n")
+    counts = back.groupBy("contract_id").agg(F.count_if(~F.col("value").startswith("delivery_id,")).alias("rows"))
+    written = spark.createDataFrame([(plan["contract_id"],) for plan in plans], "contract_id BIGINT")
     return written.join(counts, "contract_id", "left").select(
         "contract_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows_written")
     )

@@ -16,6 +16,23 @@ TYPED_VALUE = {"STRING": "string_value", "INTEGER": "int_value", "DATE": "date_v
 SPARK_TYPE = {"STRING": T.StringType, "INTEGER": T.IntegerType, "DATE": T.DateType}
 
 
+def column_names(names: list[str | None]) -> list[str]:
+    """The contract's column names as a typed table has them.
+
+    They stay as they are, except that one like a column the table adds gets an
+    underscore, and one without a name is called ``column_<position>``.
+    """
+    taken, found = {"delivery_id", "line_no", "is_malformed", *names}, []
+    for position, name in enumerate(names, start=1):
+        if name is None or name in ("delivery_id", "line_no", "is_malformed"):
+            name = name or f"column_{position}"
+            while name in taken:
+                name += "_"
+            taken.add(name)
+        found.append(name)
+    return found
+
+
 def date_partition(columns: list[str]) -> str:
     """Name of the business date partition of a table with ``columns``: one that no column has in any case."""
     taken = {c.lower() for c in columns}
@@ -29,7 +46,8 @@ def read_typed_table(spark: SparkSession, root: str, contract_id: int, columns:
     """One contract's typed table; ``columns`` lists its (name, type) pairs in contract order."""
     strict = _case_sensitive(spark)
     fields = [T.StructField("delivery_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
-    fields += [T.StructField(name, SPARK_TYPE[typ]()) for name, typ in columns]
+    names = column_names([name for name, _ in columns])
+    fields += [T.StructField(name, SPARK_TYPE[typ]()) for name, (_, typ) in zip(names, columns)]
     fields.append(T.StructField("is_malformed", T.BooleanType()))
     # Files are listed without their date folders, which are no column of the contract.
     reader = strict.read.schema(T.StructType(fields)).option("recursiveFileLookup", "true")
@@ -47,7 +65,7 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     """Write one typed Parquet table per accepted contract under ``root/contract_id=<id>``.
 
     Each table has ``delivery_id``, ``line_no``, the contract's columns named
-    exactly as in the contract and typed STRING, INT or DATE (values that do not
+    as in the contract (see ``column_names``) and typed STRING, INT or DATE (values that do not
     parse are null), and ``is_malformed``; ``read_typed_table`` reads it.  Files lie
     in folders by business date, and a run replaces the rows of the deliveries it
     writes; other deliveries of the same date stay.  The ``rebalance`` hint lets
@@ -67,7 +85,6 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     staged_path = f"{root}_staged"
     cells = cells.join(dates, "delivery_id")
     cells.write.mode("overwrite").partitionBy("contract_id").parquet(staged_path)
-    staged = spark.read.schema(cells.schema).parquet(staged_path)
     strict = _case_sensitive(spark)
     source = strict.read.schema(cells.schema).parquet(staged_path)
 
@@ -79,9 +96,10 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     def write_one(contract_id, columns):
         def run():
             out = f"{root}/contract_id={contract_id}"
-            partition = date_partition([name for name, _ in columns])
+            names = column_names([name for name, _ in columns])
+            partition = date_partition(names)
             own = source.where(F.col("contract_id") == contract_id)
-            values = [F.get("cells", i)[TYPED_VALUE[typ]].alias(name) for i, (name, typ) in enumerate(columns)]
+            values = [F.get("cells", i)[TYPED_VALUE[typ]].alias(name) for i, (name, (_, typ)) in enumerate(zip(names, columns))]
             rows = own.select(F.col("date").alias(partition), "delivery_id", "line_no", *values, "is_malformed")
             if child_names(spark, out):
                 # A date is rewritten whole, so rows of its other deliveries are carried over.
@@ -101,7 +119,7 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     # Every table has ``delivery_id`` and ``is_malformed``, so one scan of all files
     # counts all tables, limited to the deliveries just written.
     back = (
-        spark.read.schema("delivery_id BIGINT, is_malformed BOOLEAN")
+        strict.read.schema("delivery_id BIGINT, is_malformed BOOLEAN")
         .option("recursiveFileLookup", "true")
         .parquet(root)
         .select(
@@ -109,7 +127,7 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
             "delivery_id",
             "is_malformed",
         )
-        .join(staged.select("contract_id", "delivery_id").distinct(), ["contract_id", "delivery_id"], "left_semi")
+        .join(source.select("contract_id", "delivery_id").distinct(), ["contract_id", "delivery_id"], "left_semi")
     )
     counts = back.groupBy("contract_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("is_malformed").alias("malformed")

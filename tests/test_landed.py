@@ -69,6 +69,8 @@ def test_validating_one_file(spark, tmp_path):
     assert validate_file(spark, path("c.json"), path("x.csv"), path("x.tag"), out) == 4
     written = spark.read.csv(out, header=True).select("Id", "Qty", "dirty_flag")
     assert sorted(map(tuple, written.collect())) == [("a", "1", "0"), ("b", "two", "1")]
+    assert validate_file(spark, path("c.json"), path("x.csv"), path("no such.tag"), out + "1") == 1
+    assert spark.read.csv(out + "1", header=True).count() == 2
     assert validate_file(spark, path("bad.json"), path("x.csv"), path("x.tag"), out + "2") == REJECTED_CONTRACT
 
 

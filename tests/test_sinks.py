@@ -117,6 +117,31 @@ def test_typed_table_with_clashing_column_names(spark, tmp_path):
     assert [tuple(r) for r in table.collect()] == [(1, 2, "a", 1, dt.date(2026, 1, 2), False)]
 
 
+def test_any_column_names_and_a_carriage_return(spark, tmp_path):
+    """Columns named like those that the outputs add, one without a name, and a value with a carriage return."""
+    columns = [{"name": n, "type": "STRING"} for n in ("delivery_id", "line_no", "dirty_flag", "is_malformed")] + [{"type": "INTEGER"}]
+    folder, root = str(tmp_path / "intake"), str(tmp_path / "typed")
+    deliveries = [{"id": n, "data": "/in/f.csv", "tag": "t", "arrived": T0 + dt.timedelta(days=n)} for n in (1, 2)]
+    files = {1: ["h", "a,b\rc,d,e,1", "f,,,,2"], 2: ["h", "a,b\rc,d,e,7", "f,,,,2"]}
+    write_folder(spark, folder, [(1, contract_body(columns, ["delivery_id"])), (2, BODY)], deliveries, files, [("t", "f.csv|2", 0)])
+    t = read_tables(spark, folder)
+    assert [tuple(r) for r in flagged.write_contract_csv(t, rows.accepted_lines(t), str(tmp_path / "csv")).collect()] == [(1, 4)]
+    text = spark.read.text(str(tmp_path / "csv"), lineSep="\n").collect()
+    assert {r["value"] for r in text} == {
+        "delivery_id,line_no,delivery_id,line_no,dirty_flag,is_malformed,,dirty_flag",
+        '1,2,a,"b\rc",d,e,1,0',
+        "1,3,f,,,,2,0",
+        '2,2,a,"b\rc",d,e,7,0',
+        "2,3,f,,,,2,0",
+    }
+    assert [tuple(r) for r in tables.write_typed_tables(t, rows.accepted_lines(t), root).collect()] == [(1, 4, 0)]
+    table = tables.read_typed_table(spark, root, 1, [(c.get("name"), c["type"]) for c in columns])
+    assert table.columns == ["delivery_id", "line_no", "delivery_id_", "line_no_", "dirty_flag", "is_malformed_", "column_5", "is_malformed"]
+    assert (1, 2, "a", "b\rc", "d", "e", 1, False) in [tuple(r) for r in table.collect()]
+    changes = queries.changed_keys(spark, folder).collect()
+    assert [(r["key"], r["changed_columns"]) for r in changes] == [(["a"], [None])]
+
+
 def test_sinks_without_data_lines(spark, tmp_path):
     folder = str(tmp_path / "intake")
     write_folder(spark, folder, [(1, BODY)], [{"id": 1, "data": "/in/f.csv"}], {1: LINES[:1]}, [("x", "", 0)])
@@ -170,6 +195,8 @@ def test_rows_of_withdrawn_deliveries_leave_the_feed_table(spark, tmp_path):
     assert found() == [(1, old), (2, new)]
     write_folder(spark, folder, [(1, BODY)], deliveries, files, [*tags, ("/in/b.tag", "c.csv|7", 5)])
     assert found() == [(1, old)]
+    write_folder(spark, folder, [(1, "{}")], deliveries, files, tags)
+    assert found() == []  # the contract is not valid any more
 
 
 def test_earlier_results_stay_readable(spark, tmp_path):
