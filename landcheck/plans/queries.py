@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landcheck.operators import (
     checks,
     contracts,
+    drift,
     history,
     key_search,
     keys,
@@ -22,6 +23,7 @@ from landcheck.operators import (
     parity,
     proposals,
     redelivery,
+    releases,
     reports,
     rows,
     verdict,
@@ -265,3 +267,15 @@ def contract_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_search.proposed_keys(read_tables(spark, tables_dir))
+
+
+def drifted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.value_drift(read_tables(spark, tables_dir))
+
+
+def resend_usefulness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.resend_effects(read_tables(spark, tables_dir))
+
+
+def released_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.release(read_tables(spark, tables_dir), work_dir(spark, tables_dir, "released_rows"))
