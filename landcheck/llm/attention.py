@@ -199,23 +199,47 @@ def train(texts: list[np.ndarray], vocabulary: int, edge: int, steps: int = 1500
     return Model(w, classes, shares, pairs, edge)
 
 
-def score(model: Model, texts: list[np.ndarray], batch: int = 512) -> np.ndarray:
-    """The log10 probability of each text's tokens and its end."""
+def _exponentials(odds: np.ndarray, seen: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray | float]:
+    """The exponentials of odds, in place; if some are far from 0, less the greatest one seen in each row, which is returned too."""
+    top = 0.0
+    if max(odds.max(initial=0), -odds.min(initial=0)) > 60:
+        top = np.where(seen, odds, -np.inf).max(axis=-1, keepdims=True)
+        np.minimum(odds - top, 0, out=odds)
+    return np.exp(odds, out=odds), top
+
+
+def score(model: Model, texts: list[np.ndarray], batch: int = 128) -> np.ndarray:
+    """The log10 probability of each text's tokens and its end.
+
+    Query, key and value are sums of a token's part and a place's part, so each distinct token is multiplied once.
+    """
     w = model.weights
     line, begin, lengths = _framed(texts, model.edge)
     text, start = windows(lengths, WINDOW // 2)
-    sums = np.zeros(len(texts))
+    known, line = np.unique(line, return_inverse=True)
+    parts = np.hstack((w["query"] * np.float32(SIZE**-0.5), w["key"], w["value"], np.eye(SIZE, dtype=np.float32)))
+    of_token, of_place = w["ids"][known] @ parts, w["places"] @ parts
+    sums, every, odds_before = np.zeros(len(texts)), np.ones(WINDOW, np.float32), np.exp(w["bias"] - w["bias"].max())
+    rows, classes = np.empty((batch, WINDOW, 4 * SIZE), np.float32), np.empty((batch * WINDOW, CLASSES), np.float32)
     for new, chosen in ((0, np.flatnonzero(start == 0)), (WINDOW // 2, np.flatnonzero(start))):
+        seen = np.tril(np.ones((WINDOW, WINDOW), np.float32))[new:]
         for part in (chosen[i : i + batch] for i in range(0, len(chosen), batch)):
             k, at = text[part], start[part][:, None] + np.arange(WINDOW)
             real = (at < lengths[k][:, None])[:, new:]
             at = begin[k][:, None] + np.minimum(at, lengths[k][:, None] - 1)
-            before = at[:, new:][real]
-            target = line[before + 1]
-            odds = _forward(w, line[at], new)["h"][real] @ w["out"]
-            odds += w["bias"]
-            odds -= odds.max(axis=1, keepdims=True)
-            value = odds[np.arange(len(odds)), model.classes[target]] + _log_shares(model, line[before], target)
-            value -= np.log(np.exp(odds, out=odds).sum(axis=1))
+            mixed = of_token.take(line[at], axis=0, out=rows[: len(part)], mode="clip")
+            mixed += of_place
+            query, key, value, own = (mixed[..., i : i + SIZE] for i in range(0, 4 * SIZE, SIZE))
+            weight = _exponentials(query[:, new:] @ key.transpose(0, 2, 1), seen > 0)[0]
+            weight *= seen
+            found = weight @ value
+            found /= (weight @ every)[..., None]
+            found += own[:, new:]
+            at = at[:, new:][real]
+            before, target = known[line[at]], known[line[at + 1]]
+            odds, kind = np.matmul(found[real], w["out"], out=classes[: len(before)]), model.classes[target]
+            value = odds[np.arange(len(odds)), kind] + w["bias"][kind] + _log_shares(model, before, target)
+            odds, top = _exponentials(odds)
+            value -= np.log(odds @ odds_before) + w["bias"].max() + np.ravel(top)
             sums += np.bincount(np.repeat(k, real.sum(axis=1)), value, len(texts))
     return sums / np.log(10)

@@ -55,12 +55,14 @@ def _line_key(host: Column, line: Column) -> Column:
 def frequent_lines(docs: DataFrame, host: str = "source", least: int = 20, share: float = 0.01) -> DataFrame:
     """Keys of lines that stand in more than `least` documents of a host and in more than `share` of all its documents.
 
-    Rows without a host count as one host. Copies of a line within a document count once.
+    Rows without a host count as one host. Copies of a line within a document count once, and so do repeated rows of a document.
     """
-    hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("docs"))
+    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    number = F.count_distinct(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) if repeated else F.count("*")
+    hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(number.alias("docs"))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD))
-    keys = docs.select(F.xxhash64(host).alias("host"), F.explode(F.array_distinct(F.transform(lines, lambda x: _line_key(F.col(host), x)))).alias("key"))
-    counts = keys.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") > least)
+    keys = docs.select("doc_id", F.xxhash64(host).alias("host"), F.explode(F.array_distinct(F.transform(lines, lambda x: _line_key(F.col(host), x)))).alias("key"))
+    counts = keys.groupBy("host", "key").agg(number.alias("n")).where(F.col("n") > least)
     return counts.join(hosts, "host").where(F.col("n") > F.col("docs") * share).select("key")
 
 

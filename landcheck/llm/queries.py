@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -34,8 +35,11 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key() -> str:
-    """The secret key of all pseudonyms, from the environment variable PSEUDONYM_KEY."""
-    return os.environ.get("PSEUDONYM_KEY", "not secret")
+    """The secret key of all pseudonyms, from the environment variable PSEUDONYM_KEY.
+
+    Without it each run has a key of its own, so equal values stay linked within the run only.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:

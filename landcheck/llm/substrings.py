@@ -53,13 +53,24 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     seeds = np.zeros(n, np.uint64)
     for k in range(SEED):
         seeds = (seeds << np.uint64(8)) | ring[k : k + n]
-    order = np.argsort(seeds, kind="stable")
-    rank, known = np.empty(n, np.int64), SEED
-    rank[order] = np.cumsum(np.append(0, seeds[order][1:] != seeds[order][:-1]))
-    while known < depth and rank[order[-1]] < n - 1:
-        keys = rank * n + np.roll(rank, -known)
-        order = np.argsort(keys, kind="stable")
-        rank[order] = np.cumsum(np.append(0, keys[order][1:] != keys[order][:-1]))
+    order, known = np.argsort(seeds), SEED
+    # A rank is the place in the order where a group of equal strings begins. Only groups of two or more are sorted again.
+    new = np.append(True, seeds[order[1:]] != seeds[order[:-1]])[:n]
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    places = np.arange(n)
+    while known < depth:
+        alone = new[places] & np.append(new[1:], True)[places]
+        places = places[~alone]
+        if not len(places):
+            break
+        at = order[places]
+        keys = rank[at] * n + rank[(at + known) % n]
+        turn = np.argsort(keys)
+        at, keys = at[turn], keys[turn]
+        order[places] = at
+        new[places] = np.append(True, keys[1:] != keys[:-1])
+        rank[at] = np.maximum.accumulate(np.where(new[places], places, 0))
         known *= 2
     return order, seeds
 

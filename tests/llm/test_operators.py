@@ -216,3 +216,29 @@ def test_rare_languages_are_learned(spark):
     assert language.learn_languages(rows, pieces, sample_rows=20)[0] == ["few", "rare", "x"]
     drawn = {r.lang: r["count"] for r in sampling.about_of_each(rows, 300, "lang").groupBy("lang").count().collect()}
     assert (drawn["rare"], drawn["few"]) == (1, 30) and 200 < drawn["x"] < 340
+
+
+def test_invalid_numbers_stay_and_the_key_is_hidden(spark, capsys):
+    # Made up: a number that fails the check digit, a time stamp and a valid card number.
+    rows = [(1, "order 1234567890123456 at 20240229123046"), (2, "card 4111111111111111")]
+    out = pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k3y of the test")
+    found = {r.doc_id: (r.text, r.n_replaced) for r in out.collect()}
+    assert found[1] == (rows[0][1], 0) and found[2][0] != rows[1][1] and found[2][1] == 1
+    out.explain(True)
+    assert "k3y" not in capsys.readouterr().out
+
+
+def test_repeated_rows_of_a_document_make_no_line_frequent(spark):
+    text = "\n".join(f"line {k} of a document that the table repeats" for k in range(10))
+    rows = [(1, text, "h", k) for k in range(40)] + [(k, f"some other words {k}", "h", 1) for k in range(2, 40)]
+    assert {r.n_removed for r in lines.line_quality(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
+
+
+def test_pipeline_stages_keep_clashing_columns(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    names = {"score": F.lit("own"), "predicted": F.lit(None).cast("date"), "n_replaced": F.lit(-1), "row": F.lit(2.5), "hit_words": F.lit("x")}
+    rows = spark.read.parquet(f"{folder}/documents.parquet").withColumns(names)
+    for stage in (corpus_pipeline.good_documents, corpus_pipeline.without_benchmark, corpus_pipeline.without_personal_data):
+        kept = stage(spark, rows, folder)
+        assert kept.schema.names == rows.schema.names
+        assert {tuple(r) for r in kept.select(*names).collect()} == {("own", None, -1, 2.5, "x")}
