@@ -8,16 +8,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landcheck.llm import decontamination, packing, pseudonyms, quality, queries, similarity
 from landcheck.session import shared_dir
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text beside one column with all others, whose names then can't clash with an operator's."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+
+
+def _joined(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = queries.quality_model(queries.read(spark, sf_dir, "documents"), queries.read(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return _joined(quality.score_quality(_apart(docs), model).where("predicted = 1"), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +42,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    return pseudonyms.pseudonymise(docs, queries.pseudonym_key()).select(docs.columns)
+    return _joined(pseudonyms.pseudonymise(_apart(docs), queries.pseudonym_key()), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
