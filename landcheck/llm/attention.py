@@ -208,7 +208,7 @@ def _exponentials(odds: np.ndarray, seen: np.ndarray | bool = True) -> tuple[np.
     return np.exp(odds, out=odds), top
 
 
-def score(model: Model, texts: list[np.ndarray], batch: int = 128) -> np.ndarray:
+def score(model: Model, texts: list[np.ndarray], batch: int = 64) -> np.ndarray:
     """The log10 probability of each text's tokens and its end.
 
     Query, key and value are sums of a token's part and a place's part, so each distinct token is multiplied once.
