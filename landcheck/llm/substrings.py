@@ -24,7 +24,7 @@ NEVER = np.uint64(2**64 - 1)
 #: Bytes by which suffixes are ordered before the search starts.
 SEED = 8
 #: Bytes of text whose suffixes are ordered at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 STRETCHES = "shard int, bundle long, anchors binary, sizes binary, docs binary, starts binary, places binary, data binary, from binary, to binary"
 
 
