@@ -12,11 +12,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from landcheck.operators import (
+    changed_ranges,
     checks,
     contracts,
     drift,
     history,
     key_search,
+    key_sketches,
     keys,
     lateness,
     pairing,
@@ -279,3 +281,11 @@ def resend_usefulness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def released_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return releases.release(read_tables(spark, tables_dir), work_dir(spark, tables_dir, "released_rows"))
+
+
+def resend_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changed_ranges.changed_ranges(read_tables(spark, tables_dir))
+
+
+def estimated_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return key_sketches.repeated_key_estimates(read_tables(spark, tables_dir), work_dir(spark, tables_dir, "key_sketches"))
