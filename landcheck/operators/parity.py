@@ -3,9 +3,10 @@
 Used for parity tests while migrating from the original program.  It judges
 every file against the original's fixed layout instead of its contract:
 
-* six columns, by position: two strings, three 32-bit integers and a date read
-  with a lenient ``dd-MM-yyyy`` parser (out-of-range parts roll over, trailing
-  text is ignored, an ISO ``yyyy-M-d`` date is accepted as a fallback);
+* six columns, by position: two strings, three 32-bit integers and a date, read by
+  Spark's CSV parser with the date parsing of Spark 2 (out-of-range parts roll over,
+  trailing text is ignored);
+* blank lines are skipped, and the first other line is the header;
 * the first column is the primary key;
 * the tag file's first line is split on pipes; an empty tag file, a missing one,
   one without a second field or a count that is not a plain integer stops the
@@ -21,55 +22,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landcheck.functions.csv_text import split_fields
-from landcheck.sources.lines import data_lines
+from landcheck.session import materialize, spread
 from landcheck.sources.tables import IntakeTables
 
-# The original program's hard-wired layout: position types and the key column.
-FIXED_TYPES = ["STRING", "STRING", "INTEGER", "INTEGER", "INTEGER", "DATE"]
-FIXED_KEY_POSITION = 0
+# The original program's hard-wired layout; its first column is the key.
+FIXED_LAYOUT = "key STRING, name STRING, number_1 INT, number_2 INT, number_3 INT, day DATE, _corrupt_record STRING"
+READER_OPTIONS = {"dateFormat": "dd-MM-yyyy"}
+DATE_POLICY = "spark.sql.legacy.timeParserPolicy"
 
-# Integer.parseInt accepts a sign and digits; the lenient date parser needs digits, dash, digits, dash, digits.
 PARSE_INT_PATTERN = r"^[+-]?[0-9]+\z"
-LENIENT_DATE_PATTERN = r"^[+-]?[0-9]+-[0-9]+-[0-9]+"
 
 # Range of the JVM's cached boxed integers, inside which identity equals value equality.
 BOX_CACHE_LOW, BOX_CACHE_HIGH = -128, 127
 
 
-def _corrupt(fields: F.Column) -> F.Column:
-    checks = [F.size(fields) != len(FIXED_TYPES)]
-    for i, typ in enumerate(FIXED_TYPES):
-        v = F.nullif(F.get(fields, i), F.lit(""))
-        if typ == "INTEGER":
-            checks.append(v.isNotNull() & v.try_cast("int").isNull())
-            checks.append(v.isNotNull() & ~F.regexp_like(v, F.lit(PARSE_INT_PATTERN)))
-        elif typ == "DATE":
-            checks.append(v.isNotNull() & ~F.regexp_like(v, F.lit(LENIENT_DATE_PATTERN)))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
+def _reader_metrics(delivery_lines: DataFrame) -> DataFrame:
+    """Per delivery with lines that aren't blank: rows, distinct keys and corrupt rows as the CSV reader gives them.
 
-
-def legacy_verdict(t: IntakeTables) -> DataFrame:
-    """Per delivery: the original program's metrics and exit code (null where it would crash)."""
-    lines = data_lines(t.delivery_lines).select(
-        "delivery_id", split_fields(F.col("line")).alias("fields")
+    The header is counted like a row at first and taken off at the end, so that one
+    aggregate is enough whichever line it is.
+    """
+    lines = spread(delivery_lines.where(F.col("line").rlike(r"[^\x00-\x20]")).select("delivery_id", "line_no", "line"))
+    row = F.from_csv("line", FIXED_LAYOUT, READER_OPTIONS)
+    rows = lines.select("delivery_id", "line_no", row.alias("row")).select(
+        "delivery_id", "line_no", F.col("row.key").alias("key"), F.col("row._corrupt_record").isNotNull().cast("int").alias("corrupt")
     )
-    rows = lines.select(
-        "delivery_id",
-        F.nullif(F.get(F.col("fields"), FIXED_KEY_POSITION), F.lit("")).alias("k"),
-        _corrupt(F.col("fields")).alias("corrupt"),
-    )
-    per_key = rows.groupBy(F.struct("delivery_id", "k").alias("dk")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("corrupt").alias("corrupt")
+    per_key = rows.groupBy(F.struct("delivery_id", "key").alias("dk")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("corrupt").alias("corrupt"), F.min(F.struct("line_no", "corrupt")).alias("first")
     )
-    metrics = per_key.groupBy(F.col("dk.delivery_id").alias("delivery_id")).agg(
-        F.sum("n").alias("actual_count"),
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.sum("corrupt").alias("malformed_rows"),
+    header = F.min(F.struct("first.line_no", "first.corrupt", "n"))
+    return per_key.groupBy(F.col("dk.delivery_id").alias("delivery_id")).agg(
+        (F.sum("n") - 1).alias("actual_count"),
+        (F.count(F.lit(1)) - (header["n"] == 1).cast("int")).alias("distinct_keys"),
+        (F.sum("corrupt") - header["corrupt"]).alias("malformed_rows"),
     )
+
+
+def _with_old_dates(df: DataFrame, name: str) -> DataFrame:
+    """``df``, computed and written while the session parses dates as Spark 2 did."""
+    conf = df.sparkSession.conf
+    policy = conf.get(DATE_POLICY)
+    conf.set(DATE_POLICY, "LEGACY")
+    try:
+        return materialize(df, name)
+    finally:
+        conf.set(DATE_POLICY, policy)
+
+
+def legacy_verdict(t: IntakeTables) -> DataFrame:
+    """Per delivery: the original program's metrics and exit code (null where it would crash)."""
+    metrics = _with_old_dates(_reader_metrics(t.delivery_lines), "reader_metrics")
     tags = (
         t.manifests.groupBy("tag_path")
         .agg(F.max_by("body", "modified_at").alias("body"))
