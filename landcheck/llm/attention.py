@@ -2,7 +2,8 @@
 
 A token is predicted from a window of tokens before it: the model gives the chance of the token's class. Frequent tokens are
 classes of their own. Another token's share of its class is its share there after the token before it in the training text,
-smoothed by its share in the whole training text. Classes and shares come from counts of neighbouring tokens, which may cover far
+smoothed by its share in the whole training text. The chance of a class takes two steps: a first choice among the most frequent
+classes and groups of all others, and for those a second one within the group. Classes and shares come from counts of neighbouring tokens, which may cover far
 more text than the weights are trained on. Texts are scored in windows that overlap by half, so that each token is scored once and, but for a text's start, with at least half a window before it.
 """
 
@@ -15,9 +16,14 @@ import numpy as np
 
 WINDOW = 32
 SIZE = 32
-CLASSES = 192
+CLASSES = 320
 #: Classes that less frequent tokens share.
-SHARED = 32
+SHARED = 64
+#: Classes that the first choice names by themselves; the others come in groups of this size, the shared ones as the last.
+GROUP = 64
+GROUPS = CLASSES // GROUP - 1
+#: The model's outputs for each choice: first the groups and the most frequent classes, then each group's classes.
+CHOICES = [slice(0, GROUPS + GROUP), *(slice(GROUPS + i, GROUPS + i + GROUP) for i in range(GROUP, CLASSES, GROUP))]
 #: How many tokens the smoothing of the counts of neighbouring tokens weighs.
 SMOOTHING = 4.0
 
@@ -127,10 +133,20 @@ def _chances(odds: np.ndarray) -> np.ndarray:
     return odds
 
 
+def _outputs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The output that each class has in the first choice, and its own; they are the same for the most frequent classes."""
+    return np.where(classes < GROUP, GROUPS + classes, classes // GROUP - 1), GROUPS + classes
+
+
 def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     s = _forward(w, ids)
-    wrong = _chances(s["h"] @ w["out"] + w["bias"])
-    np.put_along_axis(wrong, targets[..., None], np.take_along_axis(wrong, targets[..., None], -1) - 1, -1)
+    wrong = np.zeros((*targets.shape, len(w["bias"])), np.float32)
+    for group, choice in enumerate(CHOICES):
+        chosen = targets // GROUP == group if group else targets >= 0
+        wrong[chosen, choice] = _chances(s["h"][chosen] @ w["out"][:, choice] + w["bias"][choice])
+    first, own = (x[..., None] for x in _outputs(targets))
+    np.put_along_axis(wrong, first, np.take_along_axis(wrong, first, -1) - 1, -1)
+    np.put_along_axis(wrong, own, np.take_along_axis(wrong, own, -1) - (own != first), -1)
     wrong *= (real / max(1, real.sum()))[..., None].astype(np.float32)
     flat = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
     dh = wrong @ w["out"].T
@@ -174,7 +190,9 @@ def train(texts: list[np.ndarray], vocabulary: int, edge: int, steps: int = 1500
     pairs = Pairs(keys, counts, _totals(sums, classes))
     normal = lambda *shape: random.normal(0, SIZE**-0.5, shape).astype(np.float32)
     w = {"ids": normal(vocabulary, SIZE), "places": normal(WINDOW, SIZE) * 0, "query": normal(SIZE, SIZE), "key": normal(SIZE, SIZE), "value": normal(SIZE, SIZE) * 0}
-    w |= {"out": normal(SIZE, CLASSES), "bias": np.log(np.bincount(classes[line[1:]], minlength=CLASSES) + 1).astype(np.float32)}
+    common = np.bincount(classes[line[1:]], minlength=CLASSES)
+    common = np.concatenate((common.reshape(-1, GROUP).sum(axis=1)[1:], common))
+    w |= {"out": normal(SIZE, len(common)), "bias": np.log(common + 1).astype(np.float32)}
     seen = np.unique(line)
     w["ids"][np.setdiff1d(np.arange(vocabulary), seen)] = 0
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
@@ -208,7 +226,21 @@ def _exponentials(odds: np.ndarray, seen: np.ndarray | bool = True) -> tuple[np.
     return np.exp(odds, out=odds), top
 
 
-def score(model: Model, texts: list[np.ndarray], batch: int = 64) -> np.ndarray:
+def _log_chances(choices: list[tuple[np.ndarray, np.ndarray]], found: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The natural logarithm of the chance of each class, given what the attention found; `choices` are weights and biases."""
+    first, out, group = _outputs(classes)[0], np.zeros(len(found), np.float32), classes // GROUP
+    for k, (weights, bias) in enumerate(choices):
+        rows = np.flatnonzero(group == k) if k else slice(None)
+        place = classes[rows] % GROUP if k else first
+        if len(place):
+            odds = found[rows] @ weights
+            own = odds[np.arange(len(odds)), place] + bias[place]
+            odds, top = _exponentials(odds)
+            out[rows] += own - np.log(odds @ np.exp(bias - bias.max())) - bias.max() - np.ravel(top)
+    return out
+
+
+def score(model: Model, texts: list[np.ndarray], batch: int = 128) -> np.ndarray:
     """The log10 probability of each text's tokens and its end.
 
     Query, key and value are sums of a token's part and a place's part, so each distinct token is multiplied once.
@@ -217,29 +249,30 @@ def score(model: Model, texts: list[np.ndarray], batch: int = 64) -> np.ndarray:
     line, begin, lengths = _framed(texts, model.edge)
     text, start = windows(lengths, WINDOW // 2)
     known, line = np.unique(line, return_inverse=True)
-    parts = np.hstack((w["query"] * np.float32(SIZE**-0.5), w["key"], w["value"], np.eye(SIZE, dtype=np.float32)))
-    of_token, of_place = w["ids"][known] @ parts, w["places"] @ parts
-    sums, every, odds_before = np.zeros(len(texts)), np.ones(WINDOW, np.float32), np.exp(w["bias"] - w["bias"].max())
-    rows, classes = np.empty((batch, WINDOW, 4 * SIZE), np.float32), np.empty((batch * WINDOW, CLASSES), np.float32)
+    # Only tokens that are scored need a query; all in the window need a key and a value.
+    asking, asked = np.hstack((w["query"] * np.float32(SIZE**-0.5), np.eye(SIZE, dtype=np.float32))), np.hstack((w["key"], w["value"]))
+    (asking, asking_place), (asked, asked_place) = ((w["ids"][known] @ x, w["places"] @ x) for x in (asking, asked))
+    rows = np.empty((2, batch * WINDOW, 2 * SIZE), np.float32)
+    sums, every = np.zeros(len(texts)), np.ones(WINDOW, np.float32)
+    choices = [(np.ascontiguousarray(w["out"][:, x]), w["bias"][x]) for x in CHOICES]
     for new, chosen in ((0, np.flatnonzero(start == 0)), (WINDOW // 2, np.flatnonzero(start))):
         seen = np.tril(np.ones((WINDOW, WINDOW), np.float32))[new:]
         for part in (chosen[i : i + batch] for i in range(0, len(chosen), batch)):
             k, at = text[part], start[part][:, None] + np.arange(WINDOW)
             real = (at < lengths[k][:, None])[:, new:]
             at = begin[k][:, None] + np.minimum(at, lengths[k][:, None] - 1)
-            mixed = of_token.take(line[at], axis=0, out=rows[: len(part)], mode="clip")
-            mixed += of_place
-            query, key, value, own = (mixed[..., i : i + SIZE] for i in range(0, 4 * SIZE, SIZE))
-            weight = _exponentials(query[:, new:] @ key.transpose(0, 2, 1), seen > 0)[0]
+            scored = asking.take(line[at[:, new:]], axis=0, out=rows[0][: len(part) * (WINDOW - new)].reshape(len(part), -1, 2 * SIZE), mode="clip")
+            scored += asking_place[new:]
+            window = asked.take(line[at], axis=0, out=rows[1][: len(part) * WINDOW].reshape(len(part), -1, 2 * SIZE), mode="clip")
+            window += asked_place
+            query, own, key, value = scored[..., :SIZE], scored[..., SIZE:], window[..., :SIZE], window[..., SIZE:]
+            weight = _exponentials(query @ key.transpose(0, 2, 1), seen > 0)[0]
             weight *= seen
             found = weight @ value
             found /= (weight @ every)[..., None]
-            found += own[:, new:]
+            found += own
             at = at[:, new:][real]
             before, target = known[line[at]], known[line[at + 1]]
-            odds, kind = np.matmul(found[real], w["out"], out=classes[: len(before)]), model.classes[target]
-            value = odds[np.arange(len(odds)), kind] + w["bias"][kind] + _log_shares(model, before, target)
-            odds, top = _exponentials(odds)
-            value -= np.log(odds @ odds_before) + w["bias"].max() + np.ravel(top)
+            value = _log_chances(choices, found[real], model.classes[target]) + _log_shares(model, before, target)
             sums += np.bincount(np.repeat(k, real.sum(axis=1)), value, len(texts))
     return sums / np.log(10)

@@ -20,6 +20,16 @@ def test_chances_of_all_next_tokens_sum_to_one():
         assert np.allclose(per_class[np.unique(model.classes)], 1, atol=1e-4)
 
 
+def test_chances_of_all_classes_sum_to_one():
+    """Both choices together give each class a chance, also where outputs are far from 0."""
+    random = np.random.default_rng(4)
+    for size in (1, 40):
+        choices = [(random.normal(0, size, (5, x.stop - x.start)), random.normal(0, 2, x.stop - x.start)) for x in attention.CHOICES]
+        found = np.repeat(random.normal(0, 1, (3, 5)), attention.CLASSES, axis=0)
+        chances = np.exp(attention._log_chances(choices, found, np.tile(np.arange(attention.CLASSES), 3)))
+        assert np.allclose(chances.reshape(3, -1).sum(axis=1), 1, atol=1e-4)
+
+
 def test_pairs_of_tokens_that_stay_together_are_likely():
     random = np.random.default_rng(2)
     pairs = random.permutation(2000).reshape(-1, 2)
