@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def data_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """``(path, length)`` of the data files under ``root`` with partition columns, no contents read."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .load(root)
-        .drop("content", "modificationTime")
-    )
+def read_lines(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Lines of all text files under ``root`` as ``schema`` names them, with partition columns.
+
+    Spark lists the folders in one task each by default, which takes longer than
+    reading them when there is one for each of many thousand deliveries; here a
+    task lists many.  The session's own setting holds again afterwards.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        return spark.read.schema(schema).text(root, lineSep="\n")
+    finally:
+        spark.conf.set(setting, before)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

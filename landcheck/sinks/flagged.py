@@ -14,7 +14,7 @@ from landcheck.functions.csv_text import csv_line
 from landcheck.operators.contracts import contract_specs
 from landcheck.operators.rows import flagged_rows
 from landcheck.session import materialize
-from landcheck.sinks.files import data_files, run_concurrently
+from landcheck.sinks.files import read_lines, run_concurrently
 from landcheck.sources.tables import IntakeTables
 
 HEADER_LINE_NO = 0
@@ -72,13 +72,10 @@ def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFra
     """
     spark = rendered.sparkSession
     write_deliveries(rendered, root)
-    files = data_files(spark, root).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("file_count"))
-    lines = (
-        spark.read.schema("value STRING, delivery_id BIGINT").text(root, lineSep="\n")
-        .groupBy("delivery_id")
-        .agg((F.count(F.lit(1)) - 1).alias("rows_written"))
-    )
-    return ids.select("delivery_id").join(files, "delivery_id", "left").join(lines, "delivery_id", "left").select(
+    # Every file has a header, so each shows up among the lines.
+    files = read_lines(spark, root, "value STRING, delivery_id BIGINT").groupBy("delivery_id", "_metadata.file_path").count()
+    written = files.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("file_count"), (F.sum("count") - 1).alias("rows_written"))
+    return ids.select("delivery_id").join(written, "delivery_id", "left").select(
         "delivery_id",
         F.coalesce("file_count", F.lit(0)).cast("int").alias("file_count"),
         F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
@@ -88,7 +85,7 @@ def export_deliveries(rendered: DataFrame, ids: DataFrame, root: str) -> DataFra
 def read_exported_rows(spark, root: str) -> DataFrame:
     """Data rows of exported files as ``(delivery_id, text)``; headers end in ``dirty_flag``."""
     return (
-        spark.read.schema("value STRING, delivery_id BIGINT").text(root, lineSep="\n")
+        read_lines(spark, root, "value STRING, delivery_id BIGINT")
         .where(~F.col("value").endswith(",dirty_flag"))
         .select("delivery_id", F.col("value").alias("text"))
     )

@@ -203,3 +203,21 @@ def test_earlier_results_stay_readable(spark, tmp_path):
     root = str(tmp_path / "table")
     first, second = (tables.write_table(spark.range(n), root) for n in (3, 5))
     assert (first.count(), second.count()) == (3, 5)
+
+
+def test_many_exported_folders_are_listed_in_few_tasks(spark, tmp_path):
+    root, context = str(tmp_path / "export"), spark.sparkContext
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    files = spark.range(40).select(F.col("id").alias("delivery_id"), F.explode(F.array(F.lit("a,dirty_flag"), F.lit("b,0"))).alias("text"))
+    files.coalesce(1).write.partitionBy("delivery_id").text(root)
+    context.setJobGroup("listing", "listing")
+    try:
+        exported = flagged.read_exported_rows(spark, root)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert exported.where("text = 'b,0'").count() == exported.count() == 40
+    assert spark.conf.get(setting) == before
