@@ -70,7 +70,7 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     in folders by business date, and a run replaces the rows of the deliveries it
     writes; other deliveries of the same date stay.  The ``rebalance`` hint lets
     adaptive execution split a date holding an outsized share of rows over several
-    writers and merge small ones, so files stay few and even.  Judged cells are
+    writers and merge small ones, so files stay few and even.  Typed values are
     staged once, partitioned by contract, so each contract's write reads only its
     rows; the loop is over the accepted contracts that have deliveries, a list
     bounded by the contracts table, and contracts are written several at a time.
@@ -81,7 +81,8 @@ def write_typed_tables(t: IntakeTables, judged: DataFrame, root: str) -> DataFra
     spark = judged.sparkSession
     root = root.rstrip("/")
     dates = t.deliveries.select("delivery_id", F.col("business_date").alias("date"))
-    cells = judged.select("contract_id", "delivery_id", "line_no", "cells", F.col("malformed").alias("is_malformed"))
+    typed = F.transform("cells", lambda c: F.struct(*(c[value].alias(value) for value in TYPED_VALUE.values())))
+    cells = judged.select("contract_id", "delivery_id", "line_no", typed.alias("cells"), F.col("malformed").alias("is_malformed"))
     staged_path = f"{root}_staged"
     cells = cells.join(dates, "delivery_id")
     cells.write.mode("overwrite").partitionBy("contract_id").parquet(staged_path)

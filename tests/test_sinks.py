@@ -205,6 +205,13 @@ def test_earlier_results_stay_readable(spark, tmp_path):
     assert (first.count(), second.count()) == (3, 5)
 
 
+def test_staged_typed_tables_hold_typed_values_only(spark, tmp_path):
+    t = _folder(spark, tmp_path)
+    tables.write_typed_tables(t, rows.accepted_lines(t), str(tmp_path / "typed"))
+    cell = spark.read.parquet(str(tmp_path / "typed_staged")).schema["cells"].dataType.elementType
+    assert cell.names == ["string_value", "int_value", "date_value"]
+
+
 def test_many_exported_folders_are_listed_in_few_tasks(spark, tmp_path):
     root, context = str(tmp_path / "export"), spark.sparkContext
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
