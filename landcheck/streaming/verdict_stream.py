@@ -128,7 +128,8 @@ def verdict_stream(
     specs = contract_specs(contracts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Every step reads the kept rows again, so a large file must not be one task's share.
+        batch = batch.hint("rebalance").persist()
         new_deliveries = batch.where(F.col("kind") == "delivery").select(*DELIVERY_COLUMNS)
         new_manifests = batch.where(F.col("kind") == "manifest").select(
             "tag_path", F.col("manifest_body").alias("body"), "modified_at"

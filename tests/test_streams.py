@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landcheck.operators.rows import contract_flag
 from landcheck.operators.verdict import delivery_verdict
 from landcheck.sources.tables import read_table, read_tables, table_path
+from landcheck.streaming import verdict_stream as verdicts
 from landcheck.streaming.deadline_stream import deadline_reports
 from landcheck.streaming.flagged_stream import flag_stream
 from landcheck.streaming.verdict_stream import verdict_stream
@@ -53,6 +54,19 @@ def test_verdict_stream_equals_batch_in_any_order(spark, data_dir, tmp_path):
     assert as_multiset(again.collect()) == as_multiset(want.collect())
 
 
+def test_lines_of_one_file_are_shared_among_tasks(spark, data_dir, tmp_path, monkeypatch):
+    folder, tasks, plain = os.path.join(data_dir, "sf0.001"), [], verdicts.data_rows
+
+    def data_rows(lines):
+        tasks.append(lines.select(F.spark_partition_id()).distinct().count())
+        return plain(lines)
+
+    monkeypatch.setattr(verdicts, "data_rows", data_rows)
+    paths = [table_path(folder, name) for name in ("delivery_lines", "deliveries", "manifests")]
+    verdict_stream(spark, *paths, read_table(spark, folder, "contracts"), str(tmp_path / "state"))
+    assert len(tasks) == 1 and tasks[0] > 1
+
+
 def test_held_lines_come_out_once_their_delivery_is_known(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.001")
     lookup, state = str(tmp_path / "lookup"), str(tmp_path / "state")
