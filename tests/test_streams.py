@@ -13,7 +13,7 @@ from landcheck.streaming import verdict_stream as verdicts
 from landcheck.streaming.deadline_stream import deadline_reports
 from landcheck.streaming.flagged_stream import flag_stream
 from landcheck.streaming.verdict_stream import verdict_stream
-from tests.helpers import DELIVERIES_SCHEMA, LINES_SCHEMA, MANIFESTS_SCHEMA, as_multiset
+from tests.helpers import DELIVERIES_SCHEMA, LINES_SCHEMA, MANIFESTS_SCHEMA, as_multiset, contract_body, write_folder
 
 
 def _split(spark, src: str, dest: str, parts: int, order_col: str):
@@ -54,16 +54,22 @@ def test_verdict_stream_equals_batch_in_any_order(spark, data_dir, tmp_path):
     assert as_multiset(again.collect()) == as_multiset(want.collect())
 
 
-def test_lines_of_one_file_are_shared_among_tasks(spark, data_dir, tmp_path, monkeypatch):
-    folder, tasks, plain = os.path.join(data_dir, "sf0.001"), [], verdicts.data_rows
+def test_lines_of_one_file_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    folder, tasks, plain = str(tmp_path / "intake"), [], verdicts.data_rows
+    body = contract_body([{"name": "Code", "type": "STRING"}], ["Code"])
+    lines = ["Code", *(f"A{i}" for i in range(1000))]
+    write_folder(spark, folder, [(1, body)], [{"id": 1, "data": "/in/f.csv", "tag": "/in/f.tag"}], {1: lines}, [("/in/f.tag", "f.csv|1000", 0)])
+    one_file = spark.read.parquet(table_path(folder, "delivery_lines")).coalesce(1)
+    one_file.write.parquet(str(tmp_path / "lines.parquet"))
 
     def data_rows(lines):
         tasks.append(lines.select(F.spark_partition_id()).distinct().count())
         return plain(lines)
 
     monkeypatch.setattr(verdicts, "data_rows", data_rows)
-    paths = [table_path(folder, name) for name in ("delivery_lines", "deliveries", "manifests")]
-    verdict_stream(spark, *paths, read_table(spark, folder, "contracts"), str(tmp_path / "state"))
+    paths = [str(tmp_path / "lines.parquet"), table_path(folder, "deliveries"), table_path(folder, "manifests")]
+    found = verdict_stream(spark, *paths, read_table(spark, folder, "contracts"), str(tmp_path / "state")).collect()
+    assert [(r["actual_count"], r["distinct_keys"], r["return_code"]) for r in found] == [(1000, 1000, 0)]
     assert len(tasks) == 1 and tasks[0] > 1
 
 
