@@ -17,20 +17,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from landcheck.llm import bundles
 from landcheck.llm.graph import components
-from landcheck.session import shared_dir
+from landcheck.session import materialize, shared_dir, spread
 from landcheck.llm.words import find_words, gather_spans, gram_hashes, mix, small_batches, span_hashes
 
 PAIRS, FIRST_PAIRS = 28, 2
 #: Documents of a cell that one task compares at once; larger cells are compared block by block.
 BLOCK = 2048
 FANOUT = 8
+#: Bits that mark the ids of documents whose texts are needed.
+BITS = 1 << 26
 _ORDERS = np.random.default_rng(11).integers(0, 2**63, (2 * PAIRS, 2), dtype=np.uint64) | np.uint64(1)
-CELLS = "shard int, cells binary, docs binary, sizes binary, sets binary, known binary"
-LINKS = "a long, b long, n long"
+CELLS = "shard int, cells binary, docs binary, sizes binary, sets binary"
+LINKS = "a long, b long"
 #: Marks rows that tell a bundle its documents' components.
 LABELS = -1
 
@@ -42,17 +44,48 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     owner, count = words.owner()[at], np.diff(words.bounds)
     short = np.flatnonzero((count > 0) & (count < size))
     whole = span_hashes(words.hashes, words.bounds[short], words.bounds[short + 1]) + count[short].astype(np.uint64)
-    hashes, owner = np.concatenate((hashes, mix(whole))), np.concatenate((owner, short))
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    if len(short):
+        hashes, owner = np.concatenate((hashes, mix(whole))), np.concatenate((owner, short))
+        order = np.argsort(owner, kind="stable")
+        hashes, owner = hashes[order], owner[order]
+    bounds = np.searchsorted(owner, np.arange(len(column) + 1))
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[a:b].sort()
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
     return hashes[new], np.searchsorted(owner[new], np.arange(len(column) + 1))
 
 
-def _cell_keys(sets: np.ndarray, bounds: np.ndarray, pairs: range) -> np.ndarray:
-    """Keys of non-empty sets, one row for each pair of orders."""
-    least = lambda k: np.minimum.reduceat((sets ^ _ORDERS[k, 0]) * _ORDERS[k, 1], bounds[:-1])
-    return np.array([mix(mix(least(2 * k) + np.uint64(k)) + least(2 * k + 1)) for k in pairs])
+def _cell_keys(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Keys of non-empty sets, one column for each pair of orders."""
+    least = lambda k: np.minimum.reduceat((sets ^ _ORDERS[k, 0]) * _ORDERS[k, 1], starts)
+    return np.array([mix(mix(least(2 * k) + np.uint64(k)) + least(2 * k + 1)) for k in range(PAIRS)]).T
+
+
+def _signed(docs: DataFrame, size: int) -> DataFrame:
+    """Each document's number of shingles, a hash of its set, and its keys for all pairs of orders; none for an empty set.
+
+    Texts are read once for all searches, which need them again only for documents that meet others.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets, bounds = shingle_sets(batch.column("text"), size)
+            filled = np.flatnonzero(np.diff(bounds))
+            keys = [b""] * batch.num_rows
+            for k, own in zip(filled.tolist(), _cell_keys(sets, bounds[filled]) if len(filled) else ()):
+                keys[k] = own.tobytes()
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "bundle": batch.column("bundle"), "n_shingles": pa.array(np.diff(bounds), pa.int64()),
+                "mark": pa.array(span_hashes(sets, bounds[:-1], bounds[1:]).view(np.int64)), "keys": pa.array(keys, pa.binary()),
+            })
+
+    return docs.mapInArrow(run, "doc_id long, bundle long, n_shingles long, mark long, keys binary")
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two non-empty sets in order have at least `percent` in a hundred of their union in common."""
+    common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
 
 class Tree:
@@ -95,9 +128,7 @@ class Tree:
             if self.connected(level, a, b):
                 continue
             if level == 0:
-                x, y = self.sets[a], self.sets[b]
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                if 100 * common >= self.percent * (len(x) + len(y) - common):
+                if similar(self.sets[a], self.sets[b], self.percent):
                     self.labels[self.labels == self.labels[b]] = self.labels[a]
                     yield self.order[a], self.order[b]
                 continue
@@ -115,19 +146,19 @@ def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
     """Links within the cells of one task."""
     rows = pa.Table.from_batches(list(batches))
     get = lambda name, kind: bundles.joined(rows[name], kind)
-    known = get("known", np.int64).reshape(-1, 3)
-    found = [known]
+    found = [np.zeros((0, 2), np.int64)]
     cells, docs, sizes, data = get("cells", np.uint64), get("docs", np.int64).reshape(-1, 2), get("sizes", np.int64), get("sets", np.uint64)
     ends, order = np.cumsum(sizes), np.argsort(cells, kind="stable")
     edges = np.flatnonzero(np.diff(cells[order])) + 1
     for members in np.split(order, edges) if len(order) else ():
         if len(members) > 1 and len(set(docs[members, 1].tolist())) > 1:
-            tree = Tree([data[ends[k] - sizes[k] : ends[k]] for k in members], docs[members, 1], percent)
-            pairs = np.array(list(tree.links()), np.int64).reshape(-1, 2)
-            ids = docs[members, 0]
-            found.append(np.stack((ids[pairs[:, 0]], ids[pairs[:, 1]], np.full(len(pairs), -1)), axis=1))
-    a, b, n = np.concatenate(found).T
-    yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b), "n": pa.array(n)})
+            sets, ids = [data[ends[k] - sizes[k] : ends[k]] for k in members], docs[members, 0]
+            # Two documents are all of their tree and need no bitmaps.
+            pairs = [(0, 1)] * similar(*sets, percent) if len(sets) == 2 else list(Tree(sets, docs[members, 1], percent).links())
+            pairs = np.array(pairs, np.int64).reshape(-1, 2)
+            found.append(ids[pairs])
+    a, b = np.concatenate(found).T
+    yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
 
 def _labels(answers: pa.Table, ids: np.ndarray) -> np.ndarray:
@@ -147,35 +178,43 @@ def _packed_labels(groups: DataFrame) -> DataFrame:
     return groups.groupBy("bundle").applyInArrow(run, bundles.PACKED)
 
 
-def _search(docs: DataFrame, labels: DataFrame, size: int, percent: int, pairs: range) -> DataFrame:
-    """Links found in the cells of some pairs of orders between documents that are not known to be connected.
+def _about_those(docs: DataFrame, met: DataFrame) -> DataFrame:
+    """The documents that packed rows name, and few others, so that most texts that meet no other aren't shuffled.
 
-    The first search also links equal sets within a bundle and gives every document's number of shingles (a = b, n).
+    One bit stands for all ids with the same hash; all bits together take 8 MB at most.
     """
-    parts = bundles.shards(docs)
-    first = pairs.start == 0
 
-    def sets_of(rows: pa.Table, answers: pa.Table) -> Iterator[tuple]:
-        """Documents and sets of a bundle, batch by batch, and which of them hold a set that the bundle has not had yet."""
-        seen: dict[tuple, int] = {}
-        for batch in small_batches(rows.to_batches()):
-            sets, bounds = shingle_sets(batch.column("text"), size)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            labels = _labels(answers, ids)
-            mark = span_hashes(sets, bounds[:-1], bounds[1:])
-            same = np.array([seen.setdefault((m, n), i) for m, n, i in zip(mark.tolist(), np.diff(bounds).tolist(), ids.tolist())], np.int64)
-            new = np.flatnonzero((np.diff(bounds) > 0) & (same == ids))
-            new = new[np.unique(ids[new], return_index=True)[1]]
-            own, own_bounds = gather_spans(sets, bounds[new], bounds[new + 1])
-            keys = _cell_keys(own, own_bounds, pairs) if len(new) else np.zeros((len(pairs), 0), np.uint64)
-            yield ids, np.diff(bounds), same, ids[new], labels[new], own, own_bounds, keys
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(np.unique(bundles.joined(batch.column("docs"), np.int64)[::2]))})
+
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS)) + 1
+    place, bucket = F.bitmap_bit_position(bit), F.bitmap_bucket_number(bit).alias("bucket")
+    bits = met.select("docs").mapInArrow(ids, "doc_id long").groupBy(bucket).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    chosen = docs.withColumn("bucket", bucket).join(F.broadcast(bits), "bucket")
+    return chosen.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
+
+
+def _search(docs: DataFrame, signed: DataFrame, labels: DataFrame, size: int, percent: int, pairs: range) -> DataFrame:
+    """Links found in the cells of some pairs of orders between documents that are not known to be connected."""
+    parts = bundles.shards(docs)
+    own = F.substring("keys", 8 * pairs.start + 1, 8 * len(pairs)).alias("keys")
+    signed = signed.select("doc_id", "bundle", "n_shingles", "mark", own)
+
+    def members(rows: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, components and keys of one document for each different set of a bundle."""
+        ids, sizes, marks = (rows[x].to_numpy() for x in ("doc_id", "n_shingles", "mark"))
+        order = np.lexsort((ids, sizes, marks))
+        new = np.append(True, (np.diff(marks[order]) != 0) | (np.diff(sizes[order]) != 0))[: len(order)]
+        chosen = order[new & (sizes[order] > 0)]
+        keys = bundles.joined(rows["keys"].take(pa.array(chosen)), np.uint64).reshape(-1, len(pairs))
+        return ids[chosen], _labels(answers, ids[chosen]), keys.T
 
     def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, values = [np.zeros(0, np.uint64)], [np.zeros((0, 4), np.int64)]
-        for *_, ids, labels, _, _, found in sets_of(rows, answers):
-            keys.append(found.ravel())
-            values.append(np.tile(np.stack((labels, labels, mix(ids.astype(np.uint64)).view(np.int64), np.ones(len(ids), np.int64)), axis=1), (len(found), 1)))
-        return bundles.packed((rows if rows.num_rows else answers)["bundle"][0].as_py(), *_merged(np.concatenate(keys), np.concatenate(values)), parts)
+        ids, labels, keys = members(rows, answers)
+        values = np.stack((labels, labels, mix(ids.astype(np.uint64)).view(np.int64), np.ones(len(ids), np.int64)), axis=1)
+        return bundles.packed((rows if rows.num_rows else answers)["bundle"][0].as_py(), *_merged(keys.ravel(), np.tile(values, (len(keys), 1))), parts)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keys that several components hold; those of the same documents get the same cell."""
@@ -190,20 +229,34 @@ def _search(docs: DataFrame, labels: DataFrame, size: int, percent: int, pairs:
             mixed = (total[:, 0] < total[:, 1])[at]
             yield from bundles._answers(keys[mixed], cell[at][mixed], bundle[mixed])
 
-    def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def meet(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """The cells in which documents of a bundle meet others, each with the document and its component."""
         known, cells = bundles.received(answers.filter(pc.not_equal(answers["shard"], LABELS)))
+        if not len(known) or not rows.num_rows:
+            return bundles.SCHEMA.empty_table()
+        ids, labels, keys = members(rows, answers)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        doc = np.broadcast_to(np.arange(len(ids)), keys.shape)[hit]
+        cell, doc = np.unique(np.stack((cells[at][hit].view(np.uint64), doc.astype(np.uint64))), axis=1)
+        doc = doc.astype(np.int64)
+        return bundles.packed(rows["bundle"][0].as_py(), cell, np.stack((ids[doc], labels[doc]), axis=1), 1)
+
+    def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        met, pair = bundles.joined(answers["keys"], np.uint64), bundles.joined(answers["docs"], np.int64).reshape(-1, 2)
+        order = np.argsort(pair[:, 0], kind="stable")
+        met, pair = met[order], pair[order]
         out: list[tuple] = []
-        for ids, sizes, same, new, labels, sets, bounds, keys in sets_of(rows, answers):
-            if first:
-                links = np.concatenate((np.stack((ids, ids, sizes), 1), np.stack((ids, same, np.full(len(ids), -1)), 1)[(same != ids) & (sizes > 0)]))
-                out.append((int(ids[0]) % parts, b"", b"", b"", b"", links.astype(np.int64).tobytes()))
-            if not len(known) or not len(new):
-                continue
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            hit = known[at] == keys
-            cell, doc = cells[at][hit].view(np.uint64), np.broadcast_to(np.arange(len(new)), keys.shape)[hit]
-            cell, doc = (x.ravel() for x in np.unique(np.stack((cell, doc.astype(np.uint64))), axis=1))
-            doc, blocks = doc.astype(np.int64), (cell & np.uint64(4095)).astype(np.int64)
+        for batch in small_batches(rows.filter(pc.is_in(rows["doc_id"], pa.array(np.unique(pair[:, 0])))).to_batches()):
+            sets, bounds = shingle_sets(batch.column("text"), size)
+            new = batch.column("doc_id").to_numpy()
+            low, high = (np.searchsorted(pair[:, 0], new, side) for side in ("left", "right"))
+            place, _ = gather_spans(np.arange(len(pair)), low, high)
+            doc, cell, labels = np.repeat(np.arange(len(new)), high - low), met[place], np.zeros(len(new), np.int64)
+            labels[doc] = pair[place, 1]
+            filled = np.diff(bounds)[doc] > 0
+            doc, cell = doc[filled], cell[filled]
+            blocks = (cell & np.uint64(4095)).astype(np.int64)
             # Each block of a large cell meets every other: a document goes to all pairs of blocks with its own.
             other = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
             cell, doc, blocks = (np.repeat(x, blocks) for x in (cell, doc, blocks))
@@ -213,12 +266,13 @@ def _search(docs: DataFrame, labels: DataFrame, size: int, percent: int, pairs:
             for s in np.unique(shard).tolist():
                 i = np.flatnonzero(shard == s)
                 d = doc[i]
-                out.append((s, cell[i].tobytes(), np.stack((new[d], labels[d]), 1).tobytes(), np.diff(bounds)[d].astype(np.int64).tobytes(), gather_spans(sets, bounds[d], bounds[d + 1])[0].tobytes(), b""))
+                out.append((s, cell[i].tobytes(), np.stack((new[d], labels[d]), 1).tobytes(), np.diff(bounds)[d].astype(np.int64).tobytes(), gather_spans(sets, bounds[d], bounds[d + 1])[0].tobytes()))
         names = [x.split()[0] for x in CELLS.split(", ")]
-        return pa.table([pa.array([x[k] for x in out], pa.int32() if k == 0 else pa.binary()) for k in range(6)], names=names)
+        return pa.table([pa.array([x[k] for x in out], pa.int32() if k == 0 else pa.binary()) for k in range(5)], names=names)
 
-    sent = bundles.with_answers(docs, labels, send, bundles.PACKED).repartition(bundles.parts_of(docs), "shard")
-    cells = bundles.with_answers(docs, sent.mapInArrow(decide, bundles.PACKED).union(labels), cut, CELLS)
+    sent = bundles.with_answers(signed, labels, send, bundles.PACKED).repartition(bundles.parts_of(docs), "shard")
+    met = materialize(bundles.with_answers(signed, sent.mapInArrow(decide, bundles.PACKED).union(labels), meet, bundles.PACKED), "met")
+    cells = bundles.with_answers(_about_those(docs, met), met, cut, CELLS)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -248,10 +302,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     shared_dir(docs.sparkSession)
     rows = bundles.bundled(docs)
     none = docs.sparkSession.createDataFrame([], bundles.PACKED)
-    start = _search(rows, none, size, percent, range(FIRST_PAIRS)).checkpoint()
-    groups = components(start.select("a", "b"))
+    signed = materialize(_signed(spread(rows), size), "signatures")
+    copies = Window.partitionBy("bundle", "n_shingles", "mark")
+    equal = signed.where("n_shingles > 0").select(F.col("doc_id").alias("a"), F.min("doc_id").over(copies).alias("b"))
+    groups = components(equal.union(_search(rows, signed, none, size, percent, range(FIRST_PAIRS))))
     labels = _packed_labels(groups.join(rows.select("doc_id", "bundle"), "doc_id"))
-    rest = _search(rows, labels, size, percent, range(FIRST_PAIRS, PAIRS)).select("a", "b")
+    rest = _search(rows, signed, labels, size, percent, range(FIRST_PAIRS, PAIRS))
     groups = components(groups.toDF("a", "b").union(rest))
-    sizes = start.where("a = b and n >= 0").select(F.col("a").alias("doc_id"), F.col("n").alias("n_shingles"))
-    return sizes.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

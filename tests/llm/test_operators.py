@@ -67,6 +67,13 @@ def test_similar_documents(docs, none):
     assert similarity.similar_documents(none).count() == 0
 
 
+def test_one_reading_of_the_texts_serves_all_searches(docs):
+    rows = {r.doc_id: r for r in similarity._signed(docs.select("doc_id", "text", F.lit(0).cast("long").alias("bundle")), 5).collect()}
+    assert rows[1].mark == rows[7].mark and rows[1]["keys"] == rows[7]["keys"]
+    assert {len(r["keys"]) for r in rows.values() if r.n_shingles} == {8 * similarity.PAIRS}
+    assert all(rows[i]["keys"] == b"" and not rows[i].n_shingles for i in (3, 4, 5))
+
+
 def test_recurring_passages(docs, none):
     seen, want = {}, {}
     for row in ROWS:
