@@ -26,6 +26,17 @@ DATE_FIELDS = ["yyyy", "dd", "d", "MM", "M"]
 # A usable date format: letter fields and non-letter characters only.
 DATE_FORMAT_PATTERN = r"^(?:yyyy|dd|d|MM|M|[^\p{L}])+\z"
 
+# A date format whose fields can be told apart without looking at the digits: single letters
+# stand alone, and no digit, comma, quote or line break is part of the format.
+SEPARATE_FIELDS_PATTERN = r'^(?:(?:yyyy|dd|MM)+(?![dMy])|[dM](?![dMy])|[^\p{L}0-9,"\r\n])+\z'
+
+# Days, and the months that have all of them in every year.
+DAYS_AND_MONTHS = [
+    ("0?[1-9]|1[0-9]|2[0-8]", "0?[1-9]|1[0-2]"),
+    ("29|30", "0?[13-9]|1[0-2]"),
+    ("31", "0?[13578]|1[02]"),
+]
+
 # Tokens of a date format, longest letter field first.
 DATE_TOKEN_PATTERN = r"(yyyy|dd|d|MM|M|[^\p{L}]|\p{L}+)"
 
@@ -60,6 +71,30 @@ def date_pattern(fmt: Column) -> Column:
     return F.concat(F.lit("^"), body, F.lit(r"\z"))
 
 
+def sure_date_pattern(fmt: Column) -> Column:
+    """Java regex that only real dates of a format match, or null for formats where none can tell.
+
+    Not every date matches: 29 February and years before 1000 do not.
+    """
+    tokens = F.regexp_extract_all(fmt, F.lit(DATE_TOKEN_PATTERN), 1)
+
+    def form(day: str, month: str) -> Column:
+        def piece(token: Column) -> Column:
+            return (
+                F.when(token == "yyyy", F.lit("[1-9][0-9]{3}"))
+                .when(token == "dd", F.lit(f"(?:{day.replace('0?', '0')})"))
+                .when(token == "MM", F.lit(f"(?:{month.replace('0?', '0')})"))
+                .when(token == "d", F.lit(f"(?:{day})"))
+                .when(token == "M", F.lit(f"(?:{month})"))
+                .otherwise(F.concat(F.lit(r"\Q"), token, F.lit(r"\E")))
+            )
+
+        return F.array_join(F.transform(tokens, piece), "")
+
+    forms = F.concat_ws("|", *(form(*pair) for pair in DAYS_AND_MONTHS))
+    return F.when(F.regexp_like(fmt, F.lit(SEPARATE_FIELDS_PATTERN)), forms)
+
+
 def date_groups(fmt: Column) -> Column:
     """STRUCT(year, month, day) of capture-group numbers for a format; 0 when absent."""
     tokens = F.regexp_extract_all(fmt, F.lit(DATE_TOKEN_PATTERN), 1)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landcheck.functions.values import DATE_FORMAT_PATTERN, date_groups, date_pattern
+from landcheck.functions.values import DATE_FORMAT_PATTERN, date_groups, date_pattern, sure_date_pattern
 
 ENTRY_SCHEMA = "STRUCT<name: STRING, type: STRING, format: STRING, mandatory: BOOLEAN>"
 TYPES = ["STRING", "INTEGER", "DATE"]
@@ -145,6 +145,22 @@ def contract_columns(contracts: DataFrame) -> DataFrame:
     )
 
 
+def _clean_pattern(columns: Column) -> Column:
+    """Java regex of lines without quotes that surely break no rule, or null when a date format allows none."""
+
+    def value(c: Column) -> Column:
+        found = (
+            F.when(c["type"] == "INTEGER", F.lit("[+-]?1?[0-9]{1,9}"))
+            .when(c["type"] == "DATE", sure_date_pattern(c["format"]))
+            .otherwise(F.lit(r'[^,"\r\n]++'))
+        )
+        return F.concat(F.lit("(?:"), found, F.when(c["mandatory"], F.lit(")")).otherwise(F.lit(")?")))
+
+    values = F.transform(columns, value)
+    pattern = F.concat(F.lit("^"), F.array_join(values, ","), F.lit(r"\z"))
+    return F.when(F.forall(values, lambda v: v.isNotNull()), pattern)
+
+
 def contract_specs(contracts: DataFrame, any_key: bool = False) -> DataFrame:
     """The compiled form of each valid contract, one row per contract.
 
@@ -153,6 +169,7 @@ def contract_specs(contracts: DataFrame, any_key: bool = False) -> DataFrame:
     ``cols`` holds, per column in position order, its name, type, mandatory flag
     and, for DATE columns, the compiled regex and capture-group numbers.
     ``key_index`` lists the 0-based positions of the key columns in key order.
+    Lines that match the regex ``clean`` break no rule; others may or may not.
     """
     p = parse_contracts(contracts)
     p = p.where(F.col("error").isNull() | (F.lit(any_key) & (F.col("error") == "key")))
@@ -174,4 +191,5 @@ def contract_specs(contracts: DataFrame, any_key: bool = False) -> DataFrame:
         F.transform("primary_keys", lambda k: (F.array_position(names, k) - 1).cast("int")).alias(
             "key_index"
         ),
+        _clean_pattern(F.col("columns")).alias("clean"),
     )

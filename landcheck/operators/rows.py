@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landcheck.functions.csv_text import split_fields
+from landcheck.functions.csv_text import csv_line, split_fields
 from landcheck.functions.values import parse_date, parse_integer
 from landcheck.operators.contracts import contract_specs
 from landcheck.sources.lines import data_lines
@@ -201,6 +201,51 @@ def accepted_lines(t: IntakeTables) -> DataFrame:
     return evaluate_lines(joined.where(F.col("n_columns").isNotNull()))
 
 
+def checked_lines(t: IntakeTables, accepted_only: bool = False) -> DataFrame:
+    """The flags, shape and key of every line as ``evaluate_lines`` gives them, and ``text``, its values as CSV.
+
+    Most lines match their contract's ``clean`` pattern.  They break no rule and are
+    their own CSV text, so only their key is parsed.  The others are judged cell by cell.
+    """
+    joined = attach_contracts(data_lines(t.delivery_lines), t.deliveries, contract_specs(t.contracts))
+    if accepted_only:
+        joined = joined.where(F.col("n_columns").isNotNull())
+    # regexp_extract keeps the last compiled pattern; a data line is never empty.
+    matches = F.call_function("regexp_extract", F.col("line"), F.col("clean"), F.lit(0)) != ""
+    clean = F.col("is_clean")
+    seen = joined.withColumn("is_clean", F.coalesce(matches, F.lit(False))).withColumn(
+        "clean_fields", F.when(clean, F.split("line", ",", -1))
+    )
+
+    def key_part(k: Column) -> Column:
+        return _judged_cell(_parsed_cell(F.get("cols", k), k, F.col("clean_fields")), F.lit(True))["key_text"]
+
+    rest = seen.select(
+        "delivery_id",
+        "line_no",
+        "contract_id",
+        "n_columns",
+        "key_index",
+        "is_clean",
+        F.when(clean, F.col("line")).alias("clean_line"),
+        F.when(clean, F.transform("key_index", key_part)).alias("clean_key"),
+        F.when(~clean, F.col("line")).alias("line"),
+        F.when(~clean, F.col("cols")).alias("cols"),
+    )
+    judged = evaluate_lines(rest, "is_clean", "clean_line", "clean_key")
+    return judged.select(
+        "delivery_id",
+        "line_no",
+        "contract_id",
+        "accepted",
+        F.when(~clean, F.col("shape")).alias("shape"),
+        F.when(clean, F.lit(False)).otherwise(F.col("malformed")).alias("malformed"),
+        F.when(clean, F.lit(False)).otherwise(F.col("dirty")).alias("dirty"),
+        F.when(clean, F.col("clean_key")).otherwise(F.col("key")).alias("key"),
+        F.when(clean, F.col("clean_line")).otherwise(csv_line(F.transform("cells", lambda x: x["raw"]))).alias("text"),
+    )
+
+
 def _violation_rows(judged: DataFrame) -> DataFrame:
     return judged.select(
         "delivery_id", "line_no", F.inline(F.coalesce("violations", F.array()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landcheck.operators.checks import accepted_deliveries
 from landcheck.operators.redelivery import resend_pairs, text_counts
-from landcheck.operators.rows import accepted_lines
+from landcheck.operators.rows import checked_lines
 from landcheck.operators.verdict import delivery_verdict
 from landcheck.sinks.flagged import read_exported_rows, rendered_rows, write_deliveries
 from landcheck.sources.tables import IntakeTables
@@ -24,7 +24,7 @@ def field_validation_job(t: IntakeTables, output_root: str) -> DataFrame:
     """
     spark = t.deliveries.sparkSession
     accepted = accepted_deliveries(t).select("delivery_id")
-    write_deliveries(rendered_rows(t, accepted_lines(t)), output_root)
+    write_deliveries(rendered_rows(t, checked_lines(t, accepted_only=True)), output_root)
     back = read_exported_rows(spark, output_root)
     pairs = resend_pairs(t.deliveries).join(accepted, "delivery_id", "left_semi").join(
         accepted.select(F.col("delivery_id").alias("replaces_delivery_id")),

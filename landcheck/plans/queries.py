@@ -192,7 +192,7 @@ def failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_per_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     root = work_dir(spark, tables_dir, "delivery_export")
-    rendered = flagged.rendered_rows(t, rows.accepted_lines(t))
+    rendered = flagged.rendered_rows(t, rows.checked_lines(t, accepted_only=True))
     return flagged.export_deliveries(rendered, checks.accepted_deliveries(t), root)
 
 

@@ -21,7 +21,10 @@ HEADER_LINE_NO = 0
 
 
 def rendered_rows(t: IntakeTables, judged: DataFrame) -> DataFrame:
-    """``(delivery_id, line_no, text)``: a header row per accepted delivery and one row per data line."""
+    """``(delivery_id, line_no, text)``: a header row per accepted delivery and one row per data line.
+
+    ``judged`` holds each line's values as CSV in ``text`` (see ``checked_lines``), or else its cells.
+    """
     specs = contract_specs(t.contracts).select(
         "contract_id", F.transform("cols", lambda c: c["name"]).alias("names")
     )
@@ -31,13 +34,9 @@ def rendered_rows(t: IntakeTables, judged: DataFrame) -> DataFrame:
         F.lit(HEADER_LINE_NO).alias("line_no"),
         F.concat(csv_line(F.col("names")), F.lit(",dirty_flag")).alias("text"),
     )
-    rows = flagged_rows(judged).select(
-        "delivery_id",
-        "line_no",
-        F.concat(csv_line(F.col("values")), F.lit(","), F.col("dirty_flag").cast("string")).alias(
-            "text"
-        ),
-    )
+    values = F.col("text") if "text" in judged.columns else csv_line(F.transform("cells", lambda x: x["raw"]))
+    flag = F.col("dirty").cast("int").cast("string")
+    rows = judged.select("delivery_id", "line_no", F.concat(values, F.lit(","), flag).alias("text"))
     return headers.unionByName(rows)
 
 
@@ -49,10 +48,12 @@ def write_deliveries(rendered: DataFrame, root: str) -> None:
     file; a rerun replaces only the folders of the deliveries it writes.  One
     file per delivery means one writer per delivery: a delivery holding a large
     share of all rows is written by a single task (use ``write_contract_csv``
-    when parallel parts are acceptable).
+    when parallel parts are acceptable).  Opening files takes most of the time, so
+    the number of tasks is fixed: Spark would join small ones into a few.
     """
+    tasks = int(rendered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        rendered.repartition("delivery_id")
+        rendered.repartition(tasks, "delivery_id")
         .sortWithinPartitions("delivery_id", "line_no")
         .select("delivery_id", "text")
     )
