@@ -188,12 +188,6 @@ def evaluate_lines(lines_with_specs: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def judged_lines(t: IntakeTables) -> DataFrame:
-    """Every data line of a known delivery, judged by its contract (see ``evaluate_lines``)."""
-    joined = attach_contracts(data_lines(t.delivery_lines), t.deliveries, contract_specs(t.contracts))
-    return evaluate_lines(joined)
-
-
 def accepted_lines(t: IntakeTables) -> DataFrame:
     """Judged lines of deliveries under an accepted contract."""
     lines = data_lines(t.delivery_lines)
