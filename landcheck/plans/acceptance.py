@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from landcheck.functions.csv_text import split_fields
 from landcheck.operators.checks import accepted_deliveries
-from landcheck.operators.rows import accepted_lines
+from landcheck.operators.rows import checked_lines
 from landcheck.sinks.flagged import export_deliveries, read_exported_rows, rendered_rows
 from landcheck.sources.tables import IntakeTables
 
@@ -30,16 +30,19 @@ def output_differences(spark: SparkSession, actual: str, expected: str) -> DataF
     copies and ``missing`` when the expected one has; ``copies`` says how many.
     """
 
-    def rows(root: str, weight: int) -> DataFrame:
-        fields = read_exported_rows(spark, root).select("delivery_id", split_fields(F.col("text")).alias("fields"))
-        return fields.select(
-            "delivery_id",
-            F.transform(F.slice("fields", 1, F.size("fields") - 1), lambda v: F.nullif(v, F.lit(""))).alias("values"),
-            F.element_at("fields", -1).try_cast("int").alias("dirty_flag"),
-            F.lit(weight).alias("weight"),
-        )
+    def texts(root: str, weight: int) -> DataFrame:
+        return read_exported_rows(spark, root).withColumn("weight", F.lit(weight))
 
-    counts = rows(actual, 1).unionByName(rows(expected, -1)).groupBy("delivery_id", "values", "dirty_flag").agg(F.sum("weight").alias("more"))
+    # Equal texts are equal rows, so most cancel out before any is split.
+    both = texts(actual, 1).unionByName(texts(expected, -1)).groupBy("delivery_id", "text").agg(F.sum("weight").alias("weight"))
+    fields = both.where("weight <> 0").select("delivery_id", "weight", split_fields(F.col("text")).alias("fields"))
+    rows = fields.select(
+        "delivery_id",
+        F.transform(F.slice("fields", 1, F.size("fields") - 1), lambda v: F.nullif(v, F.lit(""))).alias("values"),
+        F.element_at("fields", -1).try_cast("int").alias("dirty_flag"),
+        "weight",
+    )
+    counts = rows.groupBy("delivery_id", "values", "dirty_flag").agg(F.sum("weight").alias("more"))
     return counts.where("more <> 0").select(
         "delivery_id",
         F.when(F.col("more") > 0, F.lit("unexpected")).otherwise(F.lit("missing")).alias("side"),
@@ -51,7 +54,7 @@ def output_differences(spark: SparkSession, actual: str, expected: str) -> DataF
 
 def check_output(t: IntakeTables, output: str, expected: str) -> DataFrame:
     """Write the flagged rows of all deliveries to ``output`` and list where they differ from ``expected``."""
-    export_deliveries(rendered_rows(t, accepted_lines(t)), accepted_deliveries(t), output)
+    export_deliveries(rendered_rows(t, checked_lines(t, accepted_only=True)), accepted_deliveries(t), output)
     return output_differences(t.deliveries.sparkSession, output, expected)
 
 
