@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from landcheck.operators.key_search import proposed_keys
+from landcheck.operators.key_search import PACKED, _packed_values, proposed_keys
 from landcheck.sources.tables import read_tables
 from tests.helpers import contract_body, write_folder
 
@@ -51,3 +51,22 @@ def test_smallest_keys_are_those_that_trying_all_sets_finds(spark, tmp_path):
     assert found[1, ("b", "c", "d")] == (0, True) and found[1, ("e",)] == (1, False)
     assert {len(k) for c, k in found if c == 3} == {4}
     assert not any(c == 2 for c, _ in found)
+
+
+def test_files_too_large_to_pack_are_counted_alike(spark, tmp_path):
+    files = {1: ["h", *(f"{k % 9},{k // 9},{k % 2}" for k in range(80))], 2: ["h", "1,1,1", "1,2,1"], 3: ["h", *(f"{k % 7},{k // 7}" for k in range(40))]}
+    contracts = [(1, contract_body(_columns("abc"), ["a", "b"])), (2, contract_body(_columns("ab"), ["a"]))]
+    deliveries = [{"id": d, "contract": c, "data": "/in/x.csv"} for d, c in {1: 1, 2: 1, 3: 2}.items()]
+    folder = str(tmp_path / "in")
+    write_folder(spark, folder, contracts, deliveries, files, [("x", "x", 0)])
+    t = read_tables(spark, folder)
+    found = [sorted(map(tuple, proposed_keys(t, packed_bytes=limit).collect())) for limit in (0, 200, 1 << 20)]
+    assert found[0] == [(1, ["a", "b"], 0, True), (2, ["a", "b"], 0, False)]
+    assert found[0] == found[1] == found[2]
+
+
+def test_column_sets_of_packed_files_are_counted_without_a_shuffle(spark):
+    codes = [bytes([0, 0, 1, 1]), bytes([0, 1, 0, 0])]
+    counts = _packed_values(spark.createDataFrame([(1, 5, 4, codes), (2, 6, 4, codes)], PACKED), {1: [(0,), (0, 1)]})
+    assert sorted(map(tuple, counts.collect())) == [(1, [0], 5, 2), (1, [0, 1], 5, 3)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
