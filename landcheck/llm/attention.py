@@ -9,7 +9,7 @@ more text than the weights are trained on. Texts are scored in windows that over
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -140,25 +140,24 @@ def _outputs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     s = _forward(w, ids)
-    wrong = np.zeros((*targets.shape, len(w["bias"])), np.float32)
+    found, targets = s["h"].reshape(-1, SIZE), targets.reshape(-1)
+    share, (first, own) = (real.reshape(-1, 1) / max(1, real.sum())).astype(np.float32), _outputs(targets)
+    dh, out, bias = np.zeros_like(found), np.zeros_like(w["out"]), np.zeros_like(w["bias"])
     for group, choice in enumerate(CHOICES):
-        chosen = targets // GROUP == group if group else targets >= 0
-        wrong[chosen, choice] = _chances(s["h"][chosen] @ w["out"][:, choice] + w["bias"][choice])
-    first, own = (x[..., None] for x in _outputs(targets))
-    np.put_along_axis(wrong, first, np.take_along_axis(wrong, first, -1) - 1, -1)
-    np.put_along_axis(wrong, own, np.take_along_axis(wrong, own, -1) - (own != first), -1)
-    wrong *= (real / max(1, real.sum()))[..., None].astype(np.float32)
+        rows = np.flatnonzero(targets // GROUP == group) if group else slice(None)
+        wrong = _chances(found[rows] @ w["out"][:, choice] + w["bias"][choice])
+        wrong[np.arange(len(wrong)), (own if group else first)[rows] - choice.start] -= 1
+        wrong *= share[rows]
+        dh[rows] += wrong @ w["out"][:, choice].T
+        out[:, choice], bias[choice] = found[rows].T @ wrong, wrong.sum(axis=0)
+    dh = dh.reshape(s["h"].shape)
     flat = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-    dh = wrong @ w["out"].T
     da = dh @ s["v"].transpose(0, 2, 1)
     ds = s["a"] * (da - (da * s["a"]).sum(axis=-1, keepdims=True))
     dq, dk, dv = ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"], s["a"].transpose(0, 2, 1) @ dh
     dq *= np.float32(SIZE**-0.5)
-    dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    return {
-        "out": flat(s["h"], wrong), "bias": wrong.sum(axis=(0, 1)), "query": flat(s["x"], dq), "key": flat(s["x"], dk), "value": flat(s["x"], dv),
-        "places": dx.sum(axis=0), "ids": dx,
-    }
+    dx = dh + _times(dq, w["query"].T) + _times(dk, w["key"].T) + _times(dv, w["value"].T)
+    return {"out": out, "bias": bias, "query": flat(s["x"], dq), "key": flat(s["x"], dk), "value": flat(s["x"], dv), "places": dx.sum(axis=0), "ids": dx}
 
 
 def windows(lengths: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,26 +194,75 @@ def train(texts: list[np.ndarray], vocabulary: int, edge: int, steps: int = 1500
     w |= {"out": normal(SIZE, len(common)), "bias": np.log(common + 1).astype(np.float32)}
     seen = np.unique(line)
     w["ids"][np.setdiff1d(np.arange(vocabulary), seen)] = 0
-    first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     text, start = windows(lengths, 0)
+    descent = _Descent(w, classes)
     for step in range(steps if len(texts) else 0):
         pick = random.integers(0, len(text), batch)
-        at = start[pick][:, None] + np.arange(WINDOW)
-        real = at < lengths[text[pick]][:, None]
-        at = begin[text[pick]][:, None] + np.minimum(at, lengths[text[pick]][:, None] - 1)
-        found = _gradients(w, line[at], classes[line[at + 1]], real)
-        pace = rate * (1 - step / steps) * min(1, (step + 1) / 50) * (1 - 0.99 ** (step + 1)) ** 0.5
-        for name, change in found.items():
+        pace = rate * (1 - step / steps) * min(1, (step + 1) / 50)
+        descent.step(line, begin[text[pick]], start[pick], lengths[text[pick]], pace)
+    return Model(w, classes, shares, pairs, edge)
+
+
+class _Descent:
+    """Changes weights in place by steps of Adam."""
+
+    def __init__(self, weights: dict[str, np.ndarray], classes: np.ndarray):
+        self.weights, self.classes, self.steps = weights, classes, 0
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+
+    def step(self, line: np.ndarray, begin: np.ndarray, start: np.ndarray, length: np.ndarray, pace: float) -> None:
+        """Learn from one window of each of some texts, given where the texts begin in the line and their lengths."""
+        at = start[:, None] + np.arange(WINDOW)
+        real = at < length[:, None]
+        at = begin[:, None] + np.minimum(at, length[:, None] - 1)
+        self.steps += 1
+        pace *= (1 - 0.99**self.steps) ** 0.5
+        for name, change in _gradients(self.weights, line[at], self.classes[line[at + 1]], real).items():
             rows = slice(None)
             if name == "ids":
-                rows, place = np.unique(line[at], return_inverse=True)
-                total = np.zeros((len(rows), SIZE), np.float32)
-                np.add.at(total, place.reshape(-1), change.reshape(-1, SIZE))
-                change = total
-            first[name][rows] = 0.9 * first[name][rows] + 0.1 * change
-            second[name][rows] = 0.99 * second[name][rows] + 0.01 * change**2
-            w[name][rows] -= pace * first[name][rows] / (np.sqrt(second[name][rows]) + 1e-8)
-    return Model(w, classes, shares, pairs, edge)
+                order = np.argsort(ids := line[at].reshape(-1))
+                rows, group = np.unique(ids[order], return_index=True)
+                change = np.add.reduceat(change.reshape(-1, SIZE)[order], group)
+            first, second = self.first[name], self.second[name]
+            first[rows] = moved = 0.9 * first[rows] + 0.1 * change
+            second[rows] = spread = 0.99 * second[rows] + 0.01 * change**2
+            self.weights[name][rows] -= np.float32(pace) * moved / (np.sqrt(spread) + np.float32(1e-8))
+
+
+def _rows(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights as rows of one matrix: those of each token, then the others, which belong to all tokens."""
+    others = np.concatenate([x.reshape(-1) for name, x in weights.items() if name != "ids"])
+    return np.concatenate((weights["ids"], np.resize(others, (-(-len(others) // SIZE), SIZE))))
+
+
+def learn_all(model: Model, parts: Iterable[list[np.ndarray]], batch: int = 64, rate: float = 0.005) -> np.ndarray:
+    """Go on from a model's weights, learning once from every window of all texts, which come in parts.
+
+    Returns for each row of weights its change times the number of tokens that bear on it, and that number. Such results may be
+    added up over shares of a corpus that were learned apart.
+    """
+    random, seen = np.random.default_rng(5), np.zeros(len(model.classes), np.int64)
+    descent = _Descent({name: x.copy() for name, x in model.weights.items()}, model.classes)
+    for texts in parts:
+        line, begin, lengths = _framed(texts, model.edge)
+        text, start = windows(lengths, 0)
+        order = random.permutation(len(text))
+        for pick in (order[i : i + batch] for i in range(0, len(order), batch)):
+            descent.step(line, begin[text[pick]], start[pick], lengths[text[pick]], rate * min(1, (descent.steps + 1) / 50))
+        seen += np.bincount(line[:-1], minlength=len(seen))
+    changes = _rows(descent.weights) - _rows(model.weights)
+    seen = np.concatenate((seen, np.full(len(changes) - len(seen), seen.sum())))[:, None]
+    return np.hstack((changes * seen, seen)).astype(np.float32)
+
+
+def changed(model: Model, sums: np.ndarray) -> Model:
+    """The model with the mean of all changes that `learn_all` found, given the sum of its results."""
+    rows = _rows(model.weights) + (sums[:, :-1] / np.maximum(1, sums[:, -1:])).astype(np.float32)
+    weights, others, at = {"ids": rows[: len(model.classes)]}, rows[len(model.classes) :].reshape(-1), 0
+    for name, x in model.weights.items():
+        if name != "ids":
+            weights[name], at = others[at : at + x.size].reshape(x.shape), at + x.size
+    return model._replace(weights=weights)
 
 
 def _exponentials(odds: np.ndarray, seen: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray | float]:

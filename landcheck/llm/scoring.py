@@ -13,23 +13,29 @@ from landcheck.llm import attention, bundles
 from landcheck.llm.packing import tokens_of
 from landcheck.llm.sampling import about
 from landcheck.llm.words import find_words, small_batches, sums_by_text
-from landcheck.session import materialize
+from landcheck.session import materialize, spread
 
 #: The id around each text, the number of ids, and the key that counts the ends of texts among the words.
 EDGE_ID, VOCABULARY, END = 50256, 50257, np.uint64(1)
 #: A factor that spreads pairs of tokens over all keys, and its inverse modulo 2**64.
 SPREAD, BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+#: Rows of the model's weights that are added up together.
+PART_ROWS = 1024
 
 
 def learn_model(docs: DataFrame, pairs: DataFrame, tokenizer: str, sample_rows: int = 1000, steps: int = 1500) -> attention.Model:
-    """Train the attention on about `sample_rows` whole documents, with A-Z in lower case.
+    """Train the attention on all documents, with A-Z in lower case.
 
-    Classes, shares and totals come from `pairs`, the packed counts of neighbouring tokens in all training documents.
+    It starts with `steps` steps on about `sample_rows` documents. From there each task learns from every window of its share of all
+    documents, and the mean of what they change is kept. Classes, shares and totals come from `pairs`, the packed counts of
+    neighbouring tokens in all training documents.
     """
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        return (tokens_of(tokenizer).encode(pc.ascii_lower(x.column("text"))) for x in small_batches(batches))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids = tokens_of(tokenizer).encode(pc.ascii_lower(batch.column("text")))
+        for ids in encoded(batches):
             yield pa.RecordBatch.from_pydict({"ids": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())})
 
     def sums(group: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +48,26 @@ def learn_model(docs: DataFrame, pairs: DataFrame, tokenizer: str, sample_rows:
         found = pairs.mapInArrow(add, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
         return found["key"].to_numpy(), found["n"].to_numpy()
 
-    rows = about(docs.where("text is not null"), sample_rows).select("text").mapInArrow(run, "ids binary").toArrow()
-    return attention.train([np.frombuffer(x, "<u4") for x in rows["ids"].to_pylist()], VOCABULARY, EDGE_ID, steps, sums=sums)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changes = attention.learn_all(start, encoded(batches))
+        if changes[:, -1].any():
+            for part, at in enumerate(range(0, len(changes), PART_ROWS)):
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "changes": [changes[at : at + PART_ROWS].tobytes()]})
+
+    def add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {}
+        for batch in batches:
+            for part, changes in zip(batch["part"].to_pylist(), batch["changes"].to_pylist()):
+                total[part] = total.get(part, 0) + np.frombuffer(changes, np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(list(total), pa.int32()), "changes": pa.array([x.astype(np.float32).tobytes() for x in total.values()], pa.binary())})
+
+    docs = docs.where("text is not null")
+    rows = about(docs, sample_rows).select("text").mapInArrow(run, "ids binary").toArrow()
+    model = attention.train([np.frombuffer(x, "<u4") for x in rows["ids"].to_pylist()], VOCABULARY, EDGE_ID, steps, sums=sums)
+    start = model._replace(shares=None, pairs=None)
+    changes = spread(docs.select("text")).mapInArrow(learn, "part int, changes binary").repartition(bundles.parts_of(docs), "part")
+    found = changes.mapInArrow(add_changes, "part int, changes binary").toArrow().sort_by("part")
+    return attention.changed(model, bundles.joined(found["changes"], np.float32).reshape(-1, attention.SIZE + 1)) if len(found) else model
 
 
 def score_texts(docs: DataFrame, learn: str, tokenizer: str, sample_rows: int = 1000, steps: int = 1500) -> DataFrame:
@@ -52,7 +76,7 @@ def score_texts(docs: DataFrame, learn: str, tokenizer: str, sample_rows: int =
     Returns doc_id, the flag, n_tokens (words and one end), n_known (tokens of the training text), train_tokens,
     base_score (log10 probability by smoothed token frequencies) and score (by the model). Null text is empty. The counts of
     words and of neighbouring subword tokens cover all training documents: each bundle sends its distinct ones once and gets back
-    the sums. Only the attention's weights are trained on a sample, of about `sample_rows` documents in `steps` steps.
+    the sums. The attention's weights learn from all training documents too, after a start of `steps` steps on about `sample_rows`.
     """
     docs = bundles.bundled(docs.withColumn(learn, F.coalesce(learn, F.lit(False))), learn)
     parts = bundles.shards(docs)

@@ -39,6 +39,17 @@ def test_pairs_of_tokens_that_stay_together_are_likely():
     assert attention.score(model, [together])[0] > attention.score(model, [apart])[0] + 20
 
 
+def test_shares_of_a_corpus_learned_apart_add_up():
+    """Frequent tokens that always stand together are known after going through all texts, each share of them apart."""
+    random = np.random.default_rng(3)
+    pairs = random.permutation(200).reshape(-1, 2)
+    texts = [pairs[random.integers(0, 100, 60)].reshape(-1) for _ in range(3000)]
+    start = attention.train(texts, 301, 300, steps=0)
+    model = attention.changed(start, sum(attention.learn_all(start, [texts[i::3]]) for i in range(3)))
+    assert attention.score(model, texts[:1])[0] > attention.score(start, texts[:1])[0] + 40
+    assert (model.weights["ids"][200:300] == start.weights["ids"][200:300]).all()
+
+
 def test_texts_without_tokens():
     model = attention.train([], 300, 299)
     assert np.isfinite(attention.score(model, [np.array([], np.int64), np.array([3])])).all()

@@ -196,6 +196,20 @@ def test_scores_know_neighbours_outside_the_sample(spark):
     assert found[2000] > found[2001] + 20
 
 
+def test_attention_learns_from_all_training_documents(spark):
+    """Each of these words is frequent, so that only the attention can know which stand together; its start sees hardly any document."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words = sorted(x[1:] for x in Tokenizer.from_file(path).get_vocab() if re.fullmatch("Ġ[a-z]{5,}", x))[:100]
+    pairs = [" ".join(x) for x in zip(words[::2], words[1::2])]
+    rows = [(k, " ".join(pairs[(k * 7 + j * j * (k % 11 + 1)) % 50] for j in range(100)), True) for k in range(6000)]
+    together, apart = " ".join(pairs), " ".join(f"{a} {b}" for a, b in zip(words[::2], words[3::2] + words[1:2]))
+    table = spark.createDataFrame(rows + [(9000, together, False), (9001, apart, False)], "doc_id long, text string, learned boolean")
+    found = {r.doc_id: r.score for r in scoring.score_texts(table, "learned", path, sample_rows=2, steps=5).where("not learned").collect()}
+    assert found[9000] > found[9001] + 20
+
+
 def test_samples_of_very_large_tables(spark):
     assert 800 < sampling.about(spark.range(2_000_000_000), 1000, "id").count() < 1200
 
